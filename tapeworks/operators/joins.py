@@ -1,0 +1,33 @@
+"""Joins against dimension-sized inputs.
+
+A side is broadcast only after its row count has been measured and found under
+a limit; beyond the limit the join is left to Spark's shuffle joins (sort-merge
+with adaptive skew splitting).  The measured side is usually a distinct key
+list whose size grows with the number of symbols, not with the bars.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key list broadcast to every executor: a few MB of short strings.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The count runs ``small``'s plan once; callers pass narrow key projections
+    so that the check is cheap next to the join it guards.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
+def semi_join_keys(big: DataFrame, keys: DataFrame, on, *, anti: bool = False,
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows of ``big`` whose key is (``anti``: is not) in ``keys``."""
+    how = "left_anti" if anti else "left_semi"
+    return big.join(bounded_broadcast(keys, max_rows), on, how)
