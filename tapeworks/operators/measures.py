@@ -27,6 +27,16 @@ def _trailing_days(n: int) -> Window:
     return _by_ticker().rangeBetween(-(n - 1), 0)
 
 
+# Closes are averaged as decimals: two windows over the same closes must give
+# the same mean bit for bit, or the 7- versus 30-day comparison would report
+# rounding noise as a trend.
+_EXACT_PRICE = "decimal(32,12)"
+
+
+def _exact_mean(col: str, days: int) -> F.Column:
+    return F.avg(F.col(col).cast(_EXACT_PRICE)).over(_trailing_days(days)).cast("double")
+
+
 def _with_day(fact: DataFrame) -> DataFrame:
     return fact.withColumn("day", F.unix_date("date"))
 
@@ -43,8 +53,8 @@ def daily_measures(fact: DataFrame) -> DataFrame:
         {
             "prev_close": F.lag("close").over(_by_ticker()),
             "prev_volume": F.lag("volume").over(_by_ticker()),
-            "avg_close_7d": F.avg("close").over(_trailing_days(7)),
-            "avg_close_30d": F.avg("close").over(_trailing_days(30)),
+            "avg_close_7d": _exact_mean("close", 7),
+            "avg_close_30d": _exact_mean("close", 30),
             "avg_volume_30d": F.avg("volume").over(_trailing_days(30)),
         }
     )
