@@ -406,6 +406,46 @@ SELECT ticker, date, open, high, low, close, volume, prev_close, change, pct_cha
             WHEN avg_close_7d = avg_close_30d THEN 'flat' END AS trend
 FROM trend"""
 
+
+
+def _filtered_fact(name: str, cutoff: str | None) -> str:
+    """CTE ``name``: the daily fact over files named before ``cutoff`` (all files when None)."""
+    file_date = "CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)"
+    keep = f"{file_date} < DATE '{cutoff}'" if cutoff else "true"
+    return f"""
+{name}_listed AS (
+    SELECT DISTINCT r.ticker AS ticker
+    FROM (SELECT unnest(results) AS r FROM listing_files WHERE {keep})
+    WHERE r.ticker IS NOT NULL
+),
+{name}_bars AS (
+    SELECT ticker, {_SEC} AS sec, {_NY_DATE} AS trade_date, {_N32} AS n32, v, vw, o, c, h, l
+    FROM bar_records
+    WHERE ticker IS NOT NULL AND t IS NOT NULL AND {keep}
+),
+{name}_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY sec DESC, {_BAR_ORDER}) AS rn
+    FROM {name}_bars WHERE ticker IN (SELECT ticker FROM {name}_listed)
+),
+{name} AS (
+    SELECT ticker, trade_date AS date, o AS open, c AS close, h AS high, l AS low,
+           v AS volume, vw AS vwap, n32 AS transactions
+    FROM {name}_ranked WHERE rn = 1
+)"""
+
+
+# Two-run load split at 2024-12-01: run-1 facts, then facts of dates no run-1 bar falls on.
+LOAD_WAREHOUSE_SQL = "WITH" + _filtered_fact("run1", "2024-12-01") + "," + _filtered_fact("all_runs", None) + """
+SELECT * FROM run1
+UNION ALL
+SELECT * FROM all_runs WHERE date NOT IN (SELECT trade_date FROM run1_bars)"""
+
+# Two-run load that inserts late facts: run-1 facts plus every other key of the full fact.
+LATE_FACT_INSERT_SQL = "WITH" + _filtered_fact("run1", "2024-12-01") + "," + _filtered_fact("all_runs", None) + """
+SELECT * FROM run1
+UNION ALL
+SELECT a.* FROM all_runs a ANTI JOIN run1 USING (ticker, date)"""
+
 # Job name -> statement of its result.
 REFERENCE_SQL = {
     "flatten_tickers": FLATTEN_TICKERS_SQL,
@@ -448,4 +488,6 @@ REFERENCE_SQL = {
     "ohlcv_monthly": OHLCV_MONTHLY_SQL,
     "ohlcv_yearly": OHLCV_YEARLY_SQL,
     "dashboard_trend_measures": DASHBOARD_TREND_MEASURES_SQL,
+    "load_warehouse": LOAD_WAREHOUSE_SQL,
+    "late_fact_insert": LATE_FACT_INSERT_SQL,
 }
