@@ -446,6 +446,23 @@ SELECT * FROM run1
 UNION ALL
 SELECT a.* FROM all_runs a ANTI JOIN run1 USING (ticker, date)"""
 
+STREAM_LATEST_CLOSE_SQL = "WITH" + _KEYED_BARS + f""",
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY sec DESC, {_BAR_ORDER}) AS rn
+    FROM keyed_bars
+)
+SELECT ticker, make_timestamp(sec * 1000000) AS last_time, trade_date, c AS close, v AS volume,
+       n32 AS transactions
+FROM ranked WHERE rn = 1"""
+
+STREAM_DAILY_MARKET_TOTALS_SQL = "WITH" + _KEYED_BARS + f""",
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, sec ORDER BY {_BAR_ORDER}) AS rn
+    FROM keyed_bars
+)
+SELECT trade_date, count(DISTINCT ticker) AS tickers, count(*) AS bars, sum(v) AS total_volume
+FROM ranked WHERE rn = 1 GROUP BY trade_date"""
+
 # Job name -> statement of its result.
 REFERENCE_SQL = {
     "flatten_tickers": FLATTEN_TICKERS_SQL,
@@ -490,4 +507,6 @@ REFERENCE_SQL = {
     "dashboard_trend_measures": DASHBOARD_TREND_MEASURES_SQL,
     "load_warehouse": LOAD_WAREHOUSE_SQL,
     "late_fact_insert": LATE_FACT_INSERT_SQL,
+    "stream_latest_close": STREAM_LATEST_CLOSE_SQL,
+    "stream_daily_market_totals": STREAM_DAILY_MARKET_TOTALS_SQL,
 }

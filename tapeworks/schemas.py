@@ -118,3 +118,21 @@ FILE_LEDGER = T.StructType([T.StructField("filename", T.StringType())])
 DATE_LEDGER = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("ingestion_date", T.DateType())]
 )
+
+# The bar_records table of a landing zone: one row per record of a bar file.
+BAR_RECORDS = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("v", T.DoubleType()),
+        T.StructField("vw", T.DoubleType()),
+        T.StructField("o", T.DoubleType()),
+        T.StructField("c", T.DoubleType()),
+        T.StructField("h", T.DoubleType()),
+        T.StructField("l", T.DoubleType()),
+        T.StructField("t", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("otc", T.BooleanType()),
+    ]
+)
