@@ -99,7 +99,8 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
     arrive for a loaded date, and a new ticker's history, are not loaded);
     ``late='insert'`` also inserts facts for every ``(ticker, date)`` not yet
     loaded, never replacing a loaded fact.  ``on_written`` is called with each
-    table name after its write.
+    table name after its write.  The result holds the row counts and, under
+    ``dates``, the run's new dates.
     """
     if late not in ("drop", "insert"):
         raise ValueError("late must be 'drop' or 'insert'")
@@ -132,7 +133,7 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
 
     # 3. date dimension last: its rows mark the run as complete
     n_dates = _append(dim_date_rows(new_dates), warehouse, "dim_date", on_written)
-    return {"new_tickers": n_tickers, "new_facts": n_facts, "new_dates": n_dates}
+    return {"new_tickers": n_tickers, "new_facts": n_facts, "new_dates": n_dates, "dates": new_dates}
 
 
 def _one_per_ticker(staged_tickers: DataFrame) -> DataFrame:

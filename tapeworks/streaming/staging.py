@@ -3,7 +3,8 @@
 The file source logs which files each micro-batch read in the checkpoint, so
 a restart never reads a file twice; processed files are moved to an archive
 folder outside the inbox (``cleanSource``).  Each batch appends its
-deduplicated rows to ``staging/batch_id=<n>``; the staged table as readers see
+deduplicated rows to ``staging/batch_id=<n>`` and the envelope fields of its
+files to a manifest beside it; the staged table as readers see
 it is one row per ``(ticker, t)`` over all batches (``read_staged_bars``), so a
 record re-sent in a later file still competes with the earlier one.
 """
@@ -51,12 +52,29 @@ def stage_bars_stream(spark: SparkSession, inbox: str, staging: str, checkpoint:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     envelopes = reader.json(inbox).select(F.col("_metadata.file_name").alias("file_name"), "*")
-    records = typed_bar_records(envelopes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _per_key_winner(batch).write.mode("overwrite").parquet(batch_folder(staging, batch_id))
+        batch = batch.persist()
+        _per_key_winner(typed_bar_records(batch)).write.mode("overwrite").parquet(batch_folder(staging, batch_id))
+        batch.select("file_name", "status", "count", F.col("resultsCount").alias("results_count")).write.mode(
+            "overwrite"
+        ).parquet(batch_folder(manifest_path(staging), batch_id))
+        batch.unpersist()
 
-    return run_to_completion(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return run_to_completion(envelopes.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def manifest_path(staging: str) -> str:
+    """Folder of the staged-file manifest kept beside a staged bars table."""
+    return f"{staging.rstrip('/')}_files"
+
+
+def read_staged_files(spark: SparkSession, staging: str) -> DataFrame:
+    """One row per staged bar file: ``file_name, status, count, results_count``."""
+    rows = spark.read.schema("file_name string, status string, count int, results_count int").parquet(
+        manifest_path(staging)
+    )
+    return rows.dropDuplicates(["file_name"])
 
 
 def read_staged_bars(spark: SparkSession, staging: str) -> DataFrame:

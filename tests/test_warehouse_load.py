@@ -28,7 +28,7 @@ def test_rerun_adds_nothing_and_schema_is_consistent(spark, sf0001):
     first = WH.load_in_runs(spark, sf0001, warehouse)
     assert first[0]["new_facts"] > 0
     again = WH.load_in_runs(spark, sf0001, warehouse)
-    assert all(c == {"new_tickers": 0, "new_facts": 0, "new_dates": 0} for c in again)
+    assert all((c["new_tickers"], c["new_facts"], c["new_dates"]) == (0, 0, 0) for c in again)
     check = integrity_check(
         WH.read_warehouse_table(spark, warehouse, "fact_daily_price"),
         WH.read_warehouse_table(spark, warehouse, "dim_ticker"),
