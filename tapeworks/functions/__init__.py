@@ -12,6 +12,7 @@ from tapeworks.functions.time import (
     epoch_ms_to_timestamp,
     epoch_second_to_date,
     file_name_date,
+    instant_to_date,
     is_weekday,
     iso_week,
     parse_iso_timestamp,
@@ -28,6 +29,7 @@ __all__ = [
     "epoch_ms_to_timestamp",
     "epoch_second_to_date",
     "file_name_date",
+    "instant_to_date",
     "int32_or_null",
     "is_weekday",
     "iso_week",

@@ -1,8 +1,8 @@
 """Time expressions: epoch milliseconds, market dates and ISO-8601 text.
 
-A bar's trade date is the calendar date of its start time in New York.  All
-date logic goes through ``TIMESTAMP_NTZ`` values and ``convert_timezone`` with
-explicit zones, so results never depend on the session time zone.
+A bar's trade date is the calendar date of its start time in New York.  Dates
+are computed from explicit zones with day arithmetic, so results never
+depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 MARKET_TZ = "America/New_York"
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-# ISO-8601 date and time, 'T' or a space between, optional fraction, optional
-# 'Z' or numeric offset.  Anything else (empty, 'n/a', a bare date) is no time.
 _ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 
@@ -39,10 +33,21 @@ def epoch_ms_to_timestamp(ms) -> Column:
     return F.timestamp_seconds(epoch_ms_to_second(ms))
 
 
+def instant_to_date(ts, tz: str = MARKET_TZ) -> Column:
+    """Calendar date in ``tz`` of a TIMESTAMP instant, whatever the session time zone.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant (a pure function of the instant and ``tz``); the shifted value's
+    whole days since the epoch are the local date.  ``to_date`` is avoided
+    because it reads the session zone.
+    """
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(_col(ts), tz))
+    return F.date_from_unix_date(F.floor(local_seconds / 86400).cast("int"))
+
+
 def epoch_second_to_date(seconds, tz: str = MARKET_TZ) -> Column:
     """Calendar date in ``tz`` of an epoch second (session time zone ignored)."""
-    utc_wall = F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
+    return instant_to_date(F.timestamp_seconds(_col(seconds)), tz)
 
 
 def parse_iso_timestamp(text) -> Column:

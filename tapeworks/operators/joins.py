@@ -18,12 +18,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The count runs ``small``'s plan once; callers pass narrow key projections
-    so that the check is cheap next to the join it guards.
+    ``small`` is computed once and stored with ``checkpoint()`` in the shared
+    checkpoint folder; the row count and the join both read those stored
+    rows, so the check costs a count of a small table, not a second
+    evaluation.  Callers pass narrow key projections.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    stored = small.checkpoint()
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
 
 
 def semi_join_keys(big: DataFrame, keys: DataFrame, on, *, anti: bool = False,

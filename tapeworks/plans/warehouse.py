@@ -11,9 +11,10 @@ tables under a warehouse folder:
 
 ``dim_date`` is the commit marker: a run that stops before it is simply run
 again.  Each insert is an anti-join on its key against what the table holds,
-so the rerun neither duplicates nor loses rows.  Rows are materialised with
-``checkpoint()`` before they are appended, so no plan reads a folder it is
-writing, and a run with nothing new writes nothing.
+so the rerun neither duplicates nor loses rows.  The small key sets (new
+tickers, new dates) are materialised with ``checkpoint()`` and decide
+whether a write happens at all; the fact rows are computed once, inside the
+write that appends them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions import MARKET_TZ, epoch_second_to_date, file_name_date
@@ -75,19 +76,24 @@ def staged_daily_winners(staged_bars: DataFrame, tz: str = MARKET_TZ) -> DataFra
 
 
 def _append(df: DataFrame, warehouse: str, name: str, on_written: Callable[[str], None] | None) -> int:
-    """Materialise ``df`` and append it to table ``name``; nothing is written when it is empty."""
-    rows = df.checkpoint()
-    n = rows.count()
-    if n:
-        writer = rows
-        if name == "fact_daily_price":
-            writer = rows.repartitionByRange("date", "ticker").sortWithinPartitions("date", "ticker")
-            writer.write.mode("append").partitionBy("date").parquet(table_path(warehouse, name))
-        else:
-            writer.write.mode("append").parquet(table_path(warehouse, name))
+    """Append ``df`` to table ``name`` in one pass and return how many rows it added.
+
+    The row count is observed during the write itself.  An append commits its
+    files only at job end and the plan's input files are listed before the
+    job starts, so a plan may anti-join against the very table it appends to.
+    """
+    observation = Observation(f"append_{name}")
+    if name == "fact_daily_price":
+        # observed above the range exchange, so the exchange's sampling job is not counted
+        rows = df.repartitionByRange("date", "ticker").sortWithinPartitions("date", "ticker")
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("append").partitionBy("date").parquet(table_path(warehouse, name))
+    else:
+        rows = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("append").parquet(table_path(warehouse, name))
     if on_written is not None:
         on_written(name)
-    return n
+    return int(observation.get["rows"])
 
 
 def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFrame, warehouse: str,
@@ -108,7 +114,8 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
     # 1. ticker dimension, insert-only
     dim_ticker = read_warehouse_table(spark, warehouse, "dim_ticker")
     new_tickers = L.new_dim_tickers(L.build_dim_ticker(_one_per_ticker(staged_tickers)), dim_ticker)
-    n_tickers = _append(new_tickers.select(*DIM_TICKER.fieldNames()), warehouse, "dim_ticker", on_written)
+    new_tickers = new_tickers.select(*DIM_TICKER.fieldNames()).checkpoint()
+    n_tickers = _append(new_tickers, warehouse, "dim_ticker", on_written) if not new_tickers.isEmpty() else 0
 
     # 2. facts: dates are filtered before the dedupe, so a run touches only its own dates
     dim_date = read_warehouse_table(spark, warehouse, "dim_date")
@@ -118,6 +125,7 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
         .join(dim_date.select("date"), "date", "left_anti")
         .checkpoint()
     )
+    no_new_dates = new_dates.isEmpty()
     if late == "drop":
         bars = bars.join(
             bounded_broadcast(new_dates.select(F.col("date").alias("trade_date"))), "trade_date", "left_semi"
@@ -128,11 +136,13 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
     loaded = read_warehouse_table(spark, warehouse, "fact_daily_price").select("ticker", "date")
     if late == "drop":
         loaded = loaded.join(bounded_broadcast(new_dates), "date", "left_semi")
-    n_facts = _append(facts.join(loaded, ["ticker", "date"], "left_anti"), warehouse, "fact_daily_price",
-                      on_written)
+    n_facts = 0
+    if not (late == "drop" and no_new_dates):
+        n_facts = _append(facts.join(loaded, ["ticker", "date"], "left_anti"), warehouse, "fact_daily_price",
+                          on_written)
 
     # 3. date dimension last: its rows mark the run as complete
-    n_dates = _append(dim_date_rows(new_dates), warehouse, "dim_date", on_written)
+    n_dates = 0 if no_new_dates else _append(dim_date_rows(new_dates), warehouse, "dim_date", on_written)
     return {"new_tickers": n_tickers, "new_facts": n_facts, "new_dates": n_dates, "dates": new_dates}
 
 

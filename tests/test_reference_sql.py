@@ -12,7 +12,11 @@ from tests.compare import assert_same_rows, duckdb_rows
 REL_TOL = 1e-9
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+# Loads and streams have their own test modules.
+READ_ONLY = sorted(name for name in REFERENCE_SQL if hasattr(reports, name))
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
