@@ -161,3 +161,63 @@ def validate_listings(records: DataFrame) -> DataFrame:
 def valid_listings(records: DataFrame) -> DataFrame:
     """Records that pass every listing rule, for staging."""
     return listing_failures(records).where(F.size("reasons") == 0).drop("reasons")
+
+
+# Listing page names: tickers_<date>_<shard>_p<page>.json, a second save ends in -<n>.json.
+_PAGE_NAME = r"^tickers_(\d{4}-\d{2}-\d{2})_([^_]+)_p(\d+)(-\d+)?\.json$"
+
+
+def listing_page_audit(listing_files: DataFrame) -> DataFrame:
+    """Per listing page: its listing date, shard and page number, stated against present
+    records, whether it is a second save of a page, and whether the page its ``next_url``
+    points to was landed (same date and shard, next page number)."""
+    pages = listing_files.select(
+        "file_name",
+        F.to_date(F.regexp_extract("file_name", _PAGE_NAME, 1), "yyyy-MM-dd").alias("listing_date"),
+        F.nullif(F.regexp_extract("file_name", _PAGE_NAME, 2), F.lit("")).alias("shard"),
+        F.nullif(F.regexp_extract("file_name", _PAGE_NAME, 3), F.lit("")).cast("int").alias("page"),
+        "status",
+        F.col("count").alias("stated_count"),
+        F.greatest(F.coalesce(F.size("results"), F.lit(0)), F.lit(0)).cast("int").alias("records"),
+        F.col("file_name").rlike(r"-\d+\.json$").alias("resaved"),
+        F.col("next_url").isNotNull().alias("has_next"),
+    )
+    landed = pages.select(
+        "listing_date", "shard", (F.col("page") - 1).alias("page"), F.lit(True).alias("next_landed")
+    ).where(F.col("page").isNotNull()).distinct()
+    return pages.join(landed, ["listing_date", "shard", "page"], "left").select(
+        "file_name", "listing_date", "shard", "page", "status", "stated_count", "records",
+        (F.col("stated_count").isNotNull() & (F.col("stated_count") != F.col("records"))).alias("count_mismatch"),
+        "resaved",
+        (~F.col("has_next") | F.coalesce("next_landed", F.lit(False))).alias("next_page_present"),
+    )
+
+
+def ticker_lifecycle(records: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per listed ticker: first and last listing date seen, listings it appears in, the
+    first listing date that marks it inactive, and fact rows dated after that date.
+
+    Listing dates come from the page names; the fact side is reduced to one
+    row per ticker per date before the join, so the join is ticker-keyed and small.
+    """
+    dated = records.where(F.col("ticker").isNotNull()).withColumn(
+        "listing_date", F.to_date(F.regexp_extract("file_name", _PAGE_NAME, 1), "yyyy-MM-dd")
+    )
+    per_ticker = dated.groupBy("ticker").agg(
+        F.min("listing_date").alias("first_listed"),
+        F.max("listing_date").alias("last_listed"),
+        F.count_distinct("listing_date").alias("listings"),
+        F.min(F.when(F.col("active") == F.lit(False), F.col("listing_date"))).alias("inactive_since"),
+    )
+    after = (
+        fact.select("ticker", "date")
+        .join(per_ticker.where(F.col("inactive_since").isNotNull()).select("ticker", "inactive_since"), "ticker")
+        .where(F.col("date") > F.col("inactive_since"))
+        .groupBy("ticker")
+        .agg(F.count(F.lit(1)).alias("bars_after_inactive"))
+    )
+    return per_ticker.join(after, "ticker", "left").select(
+        "ticker", "first_listed", "last_listed", "listings", "inactive_since",
+        F.when(F.col("inactive_since").isNotNull(), F.coalesce("bars_after_inactive", F.lit(0)))
+        .cast("bigint").alias("bars_after_inactive"),
+    )

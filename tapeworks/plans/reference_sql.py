@@ -463,6 +463,41 @@ ranked AS (
 SELECT trade_date, count(DISTINCT ticker) AS tickers, count(*) AS bars, sum(v) AS total_volume
 FROM ranked WHERE rn = 1 GROUP BY trade_date"""
 
+_PAGE = "'^tickers_(\\d{4}-\\d{2}-\\d{2})_([^_]+)_p(\\d+)(-\\d+)?\\.json$'"
+
+LISTING_PAGE_AUDIT_SQL = f"""
+WITH pages AS (
+    SELECT file_name,
+           CAST(nullif(regexp_extract(file_name, {_PAGE}, 1), '') AS DATE) AS listing_date,
+           nullif(regexp_extract(file_name, {_PAGE}, 2), '') AS shard,
+           CAST(nullif(regexp_extract(file_name, {_PAGE}, 3), '') AS INTEGER) AS page,
+           status, count AS stated_count, CAST(coalesce(len(results), 0) AS INTEGER) AS records,
+           regexp_matches(file_name, '-\\d+\\.json$') AS resaved, next_url IS NOT NULL AS has_next
+    FROM listing_files
+)
+SELECT p.file_name, p.listing_date, p.shard, p.page, p.status, p.stated_count, p.records,
+       coalesce(p.stated_count <> p.records, false) AS count_mismatch, p.resaved,
+       NOT p.has_next OR EXISTS (SELECT 1 FROM pages q WHERE q.listing_date = p.listing_date
+                                 AND q.shard = p.shard AND q.page = p.page + 1) AS next_page_present
+FROM pages p"""
+
+TICKER_LIFECYCLE_SQL = _FACT + "," + _LISTING_RECORDS + f""",
+dated AS (
+    SELECT r.ticker AS ticker, r.active AS active,
+           CAST(nullif(regexp_extract(file_name, {_PAGE}, 1), '') AS DATE) AS listing_date
+    FROM listing_records WHERE r.ticker IS NOT NULL
+),
+per_ticker AS (
+    SELECT ticker, min(listing_date) AS first_listed, max(listing_date) AS last_listed,
+           count(DISTINCT listing_date) AS listings,
+           min(listing_date) FILTER (WHERE active = false) AS inactive_since
+    FROM dated GROUP BY ticker
+)
+SELECT p.*, CASE WHEN inactive_since IS NOT NULL THEN
+           (SELECT count(*) FROM fact f WHERE f.ticker = p.ticker AND f.date > p.inactive_since) END
+       AS bars_after_inactive
+FROM per_ticker p"""
+
 # Job name -> statement of its result.
 REFERENCE_SQL = {
     "flatten_tickers": FLATTEN_TICKERS_SQL,
@@ -507,6 +542,8 @@ REFERENCE_SQL = {
     "dashboard_trend_measures": DASHBOARD_TREND_MEASURES_SQL,
     "load_warehouse": LOAD_WAREHOUSE_SQL,
     "late_fact_insert": LATE_FACT_INSERT_SQL,
+    "listing_page_audit": LISTING_PAGE_AUDIT_SQL,
+    "ticker_lifecycle": TICKER_LIFECYCLE_SQL,
     "stream_latest_close": STREAM_LATEST_CLOSE_SQL,
     "stream_daily_market_totals": STREAM_DAILY_MARKET_TOTALS_SQL,
 }

@@ -66,6 +66,16 @@ def validate_listings(spark: SparkSession, root: str) -> DataFrame:
     return L.validate_listings(listing_records(spark, root))
 
 
+def listing_page_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing page: stated against present records, second saves, landed next pages."""
+    return L.listing_page_audit(read_table(spark, root, "listing_files"))
+
+
+def ticker_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: listing span, first inactive listing, and facts dated after it."""
+    return L.ticker_lifecycle(listing_records(spark, root), fact_daily_price(spark, root))
+
+
 # ---------------------------------------------------------------- bars
 def bar_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bar_records")
