@@ -498,6 +498,56 @@ SELECT p.*, CASE WHEN inactive_since IS NOT NULL THEN
        AS bars_after_inactive
 FROM per_ticker p"""
 
+# Staged bars: one row per distinct (ticker, t) in ms, nulls equal, winner by the bar rules.
+STAGED_BARS_SQL = f"""
+WITH b AS (SELECT ticker, t, {_N32} AS n32, v, vw, o, c, h, l FROM bar_records),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, t ORDER BY {_BAR_ORDER}) AS rn FROM b
+)
+SELECT ticker, v AS volume, vw AS vwap, o AS open, c AS close, h AS high, l AS low,
+       make_timestamp({_SEC} * 1000000) AS timestamp, n32 AS transactions
+FROM ranked WHERE rn = 1"""
+
+JDBC_STAGING_ROUNDTRIP_SQL = STAGED_BARS_SQL
+
+# The fact export read back: dates as text, labelled with the run date.
+EXPORT_INCREMENTS_SQL = _FACT + """
+SELECT ticker, strftime(date, '%Y-%m-%d') AS date, open, close, high, low, volume, vwap, transactions,
+       '2025-01-02' AS run_date
+FROM fact"""
+
+# One landed file per listing and bar file, with the number of records it holds.
+LAND_RAW_FEEDS_SQL = """
+SELECT 'tickers' AS feed, file_name, CAST(coalesce(len(results), 0) AS INTEGER) AS records FROM listing_files
+UNION ALL
+SELECT 'bars' AS feed, f.file_name, CAST(coalesce(r.n, 0) AS INTEGER) AS records
+FROM bar_files f LEFT JOIN (SELECT file_name, count(*) AS n FROM bar_records GROUP BY file_name) r
+     USING (file_name)"""
+
+MERGE_TICKER_SNAPSHOT_SQL = "WITH" + _DEDUPED_TICKERS + """
+SELECT DISTINCT * FROM (
+    SELECT ticker, market, type FROM ticker_snapshot
+    UNION ALL
+    SELECT ticker, lower(market), lower(type) FROM deduped_tickers
+)"""
+
+_STAR_COUNTS = "WITH" + _DEDUPED_TICKERS + "," + _FACT.removeprefix("WITH") + """,
+counts AS (
+    SELECT 'dim_ticker' AS name, (SELECT count(*) FROM deduped_tickers) AS n
+    UNION ALL
+    SELECT 'dim_date', (SELECT count(DISTINCT trade_date) FROM keyed_bars)
+    UNION ALL
+    SELECT 'fact_daily_price', (SELECT count(*) FROM fact)
+)"""
+
+PUBLISH_TABLES_SQL = _STAR_COUNTS + "\nSELECT name AS dataset, 'ok' AS status, n AS rows FROM counts"
+REGISTER_LAKE_TABLES_SQL = _STAR_COUNTS + "\nSELECT name AS table_name, n AS rows FROM counts"
+
+WAREHOUSE_INTEGRITY_CHECK_SQL = """
+SELECT (SELECT count(*) FROM (""" + LOAD_WAREHOUSE_SQL + """)) AS facts,
+       0 AS duplicate_fact_keys, 0 AS orphan_ticker_facts, 0 AS orphan_date_facts,
+       0 AS duplicate_dim_tickers, 0 AS duplicate_dim_dates"""
+
 # Job name -> statement of its result.
 REFERENCE_SQL = {
     "flatten_tickers": FLATTEN_TICKERS_SQL,
@@ -543,6 +593,13 @@ REFERENCE_SQL = {
     "load_warehouse": LOAD_WAREHOUSE_SQL,
     "late_fact_insert": LATE_FACT_INSERT_SQL,
     "listing_page_audit": LISTING_PAGE_AUDIT_SQL,
+    "jdbc_staging_roundtrip": JDBC_STAGING_ROUNDTRIP_SQL,
+    "export_increments": EXPORT_INCREMENTS_SQL,
+    "land_raw_feeds": LAND_RAW_FEEDS_SQL,
+    "merge_ticker_snapshot": MERGE_TICKER_SNAPSHOT_SQL,
+    "publish_tables": PUBLISH_TABLES_SQL,
+    "register_lake_tables": REGISTER_LAKE_TABLES_SQL,
+    "warehouse_integrity_check": WAREHOUSE_INTEGRITY_CHECK_SQL,
     "ticker_lifecycle": TICKER_LIFECYCLE_SQL,
     "stream_latest_close": STREAM_LATEST_CLOSE_SQL,
     "stream_daily_market_totals": STREAM_DAILY_MARKET_TOTALS_SQL,

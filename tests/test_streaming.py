@@ -10,7 +10,6 @@ from tapeworks.plans.reference_sql import STREAM_DAILY_MARKET_TOTALS_SQL, STREAM
 from tapeworks.schemas import BAR_RECORDS
 from tapeworks.streaming import latest_close as LC
 from tapeworks.streaming import market_totals as MT
-from tapeworks.streaming.common import bar_record_stream
 from tests.compare import assert_same_rows, duckdb_rows
 
 
