@@ -23,6 +23,7 @@ DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 # ---------------------------------------------------------------- listings
 def listing_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing record with its file, fetch time and position."""
     return L.flatten_listings(read_table(spark, root, "listing_files"))
 
 
@@ -78,6 +79,7 @@ def ticker_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bars
 def bar_records(spark: SparkSession, root: str) -> DataFrame:
+    """The raw bar records."""
     return read_table(spark, root, "bar_records")
 
 
