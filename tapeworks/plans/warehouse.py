@@ -33,6 +33,7 @@ from tapeworks.operators.warehouse import dim_date_rows, integrity_check
 from tapeworks.schemas import DIM_DATE, DIM_TICKER, FACT_COLUMNS, FACT_DAILY_PRICE
 from tapeworks.session import new_work_dir
 from tapeworks.sources.tables import read_table
+from tapeworks.streaming.staging import read_staged_bars, staged_rows
 
 TABLES = ("dim_ticker", "fact_daily_price", "dim_date")
 _SCHEMAS = {"dim_ticker": DIM_TICKER, "dim_date": DIM_DATE, "fact_daily_price": FACT_DAILY_PRICE}
@@ -153,44 +154,42 @@ def _one_per_ticker(staged_tickers: DataFrame) -> DataFrame:
     ).select("ticker", F.col("w.market").alias("market"), F.col("w.type").alias("type"))
 
 
-def staging_by_runs(spark: SparkSession, root: str, cutoffs: Sequence[dt.date]) -> list[tuple[DataFrame, DataFrame]]:
-    """Staging as it stands after each run of a catch-up load.
+def run_bounds(cutoffs: Sequence[dt.date]) -> list[tuple]:
+    """``[lo, hi)`` file-date bounds of each run; None means open-ended."""
+    edges = [None, *cutoffs, None]
+    return list(zip(edges[:-1], edges[1:]))
 
-    Run ``i`` takes the listing and bar files named before ``cutoffs[i]`` (the
-    last run takes the rest).  Staged tickers are insert-only: a run adds the
-    winning record of tickers staging lacks.  Staged bars are one row per
-    ``(ticker, ms time)`` over every file staged so far.
-    """
-    listing_files = read_table(spark, root, "listing_files")
-    bar_records = read_table(spark, root, "bar_records")
-    bounds = list(cutoffs) + [None]
-    stages = []
-    staged_tickers = None
-    for hi in bounds:
-        def upto(df, col="file_name"):
-            return df if hi is None else df.where(file_name_date(col) < F.lit(hi))
-
-        lo = None if not stages else bounds[len(stages) - 1]
-        run_files = upto(listing_files)
-        if lo is not None:
-            run_files = run_files.where(file_name_date("file_name") >= F.lit(lo))
-        winners = L.dedupe_tickers(L.flatten_listings(run_files))
-        if staged_tickers is None:
-            staged_tickers = winners
-        else:
-            staged_tickers = staged_tickers.unionByName(
-                winners.join(staged_tickers.select("ticker"), "ticker", "left_anti")
-            )
-        staged_bars = B.stage_dedupe(upto(bar_records))
-        stages.append((staged_tickers, staged_bars))
-    return stages
+
+def _in_run(df: DataFrame, lo, hi) -> DataFrame:
+    day = file_name_date("file_name")
+    if lo is not None:
+        df = df.where(day >= F.lit(lo))
+    if hi is not None:
+        df = df.where(day < F.lit(hi))
+    return df
 
 
 def load_in_runs(spark: SparkSession, root: str, warehouse: str, cutoffs: Sequence[dt.date] = DEFAULT_CUTOFFS,
                  late: str = "drop", on_written: Callable[[str], None] | None = None) -> list[dict]:
-    """Catch-up load: replay the landing zone into ``warehouse`` as successive runs."""
-    counts = []
-    for staged_tickers, staged_bars in staging_by_runs(spark, root, cutoffs):
+    """Catch-up load: replay the landing zone into ``warehouse`` as successive runs.
+
+    Run ``i`` stages the listing and bar files named in its date range: its
+    bar records are deduplicated and written to ``_staging/bars/batch_id=<i>``
+    (replacing that folder on a rerun), and staged tickers gain the winning
+    record of tickers staging lacks.  The load then reads staging as it
+    stands after the run (batches ``<= i``, one row per ``(ticker, ms)``).
+    """
+    listing_files = read_table(spark, root, "listing_files")
+    bar_records = read_table(spark, root, "bar_records")
+    staging = f"{warehouse.rstrip('/')}/_staging/bars"
+    counts, staged_tickers = [], None
+    for i, (lo, hi) in enumerate(run_bounds(cutoffs)):
+        winners = L.dedupe_tickers(L.flatten_listings(_in_run(listing_files, lo, hi)))
+        staged_tickers = winners if staged_tickers is None else staged_tickers.unionByName(
+            winners.join(staged_tickers.select("ticker"), "ticker", "left_anti")
+        )
+        staged_rows(_in_run(bar_records, lo, hi)).write.mode("overwrite").parquet(f"{staging}/batch_id={i}")
+        staged_bars = read_staged_bars(spark, staging, up_to_batch=i)
         counts.append(load_run(spark, staged_tickers, staged_bars, warehouse, late, on_written))
     return counts
 

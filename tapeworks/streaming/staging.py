@@ -24,7 +24,7 @@ STAGED_WITH_MS = "ticker string, t bigint, volume double, vwap double, open doub
                  "high double, low double, timestamp timestamp, transactions int"
 
 
-def _per_key_winner(records: DataFrame) -> DataFrame:
+def staged_rows(records: DataFrame) -> DataFrame:
     """One row per ``(ticker, t)`` (ms), nulls equal: most trades, then largest v, c, h, l, o, vw."""
     return (
         records.withColumn("n32", int32_or_null("n"))
@@ -55,7 +55,7 @@ def stage_bars_stream(spark: SparkSession, inbox: str, staging: str, checkpoint:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _per_key_winner(typed_bar_records(batch)).write.mode("overwrite").parquet(batch_folder(staging, batch_id))
+        staged_rows(typed_bar_records(batch)).write.mode("overwrite").parquet(batch_folder(staging, batch_id))
         batch.select("file_name", "status", "count", F.col("resultsCount").alias("results_count")).write.mode(
             "overwrite"
         ).parquet(batch_folder(manifest_path(staging), batch_id))
@@ -77,9 +77,12 @@ def read_staged_files(spark: SparkSession, staging: str) -> DataFrame:
     return rows.dropDuplicates(["file_name"])
 
 
-def read_staged_bars(spark: SparkSession, staging: str) -> DataFrame:
-    """The staged bars table: one row per distinct ``(ticker, t)`` over every batch."""
-    rows = spark.read.schema(STAGED_WITH_MS).parquet(staging)
+def read_staged_bars(spark: SparkSession, staging: str, up_to_batch: int | None = None) -> DataFrame:
+    """The staged bars table: one row per distinct ``(ticker, t)`` over every batch
+    (or over batches ``<= up_to_batch``, pruned by folder)."""
+    rows = spark.read.schema(STAGED_WITH_MS + ", batch_id int").parquet(staging)
+    if up_to_batch is not None:
+        rows = rows.where(F.col("batch_id") <= up_to_batch)
     best = F.max(F.struct(F.col("transactions").alias("n32"), F.col("volume").alias("v"),
                           F.col("close").alias("c"), F.col("high").alias("h"), F.col("low").alias("l"),
                           F.col("open").alias("o"), F.col("vwap").alias("vw"))).alias("w")
