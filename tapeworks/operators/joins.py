@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tapeworks.session import materialize
 
 # Largest key list broadcast to every executor: a few MB of short strings.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -23,7 +24,7 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     rows, so the check costs a count of a small table, not a second
     evaluation.  Callers pass narrow key projections.
     """
-    stored = small.checkpoint()
+    stored = materialize(small)
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

@@ -31,7 +31,7 @@ from tapeworks.operators import listings as L
 from tapeworks.operators.joins import bounded_broadcast
 from tapeworks.operators.warehouse import dim_date_rows, integrity_check
 from tapeworks.schemas import DIM_DATE, DIM_TICKER, FACT_COLUMNS, FACT_DAILY_PRICE
-from tapeworks.session import new_work_dir
+from tapeworks.session import materialize, new_work_dir
 from tapeworks.sources.tables import read_table
 from tapeworks.streaming.staging import read_staged_bars, staged_rows
 
@@ -115,16 +115,15 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
     # 1. ticker dimension, insert-only
     dim_ticker = read_warehouse_table(spark, warehouse, "dim_ticker")
     new_tickers = L.new_dim_tickers(L.build_dim_ticker(_one_per_ticker(staged_tickers)), dim_ticker)
-    new_tickers = new_tickers.select(*DIM_TICKER.fieldNames()).checkpoint()
+    new_tickers = materialize(new_tickers.select(*DIM_TICKER.fieldNames()))
     n_tickers = _append(new_tickers, warehouse, "dim_ticker", on_written) if not new_tickers.isEmpty() else 0
 
     # 2. facts: dates are filtered before the dedupe, so a run touches only its own dates
     dim_date = read_warehouse_table(spark, warehouse, "dim_date")
     bars = staged_daily_winners(staged_bars, tz)
-    new_dates = (
+    new_dates = materialize(
         bars.select(F.col("trade_date").alias("date")).distinct()
         .join(dim_date.select("date"), "date", "left_anti")
-        .checkpoint()
     )
     no_new_dates = new_dates.isEmpty()
     if late == "drop":

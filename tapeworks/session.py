@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,6 +39,16 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder (lineage cut).
+
+    Unlike a cache, the stored rows survive the loss of the executor that
+    computed them.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared root for one run of ``job``."""
     path = f"{shared_root(spark)}/tapeworks/{job}-{uuid.uuid4().hex[:12]}"

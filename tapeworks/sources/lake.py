@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeworks.functions import date_string
+from tapeworks.session import materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -75,7 +76,7 @@ def export_increment(df: DataFrame, path: str, run_date: str, keys: list[str]) -
     if _exists(spark, part):
         present = read_export(spark, path, schema).where(F.col("run_date") == run_date).select(*keys)
         rows = rows.join(present, keys, "left_anti")
-    rows = rows.dropDuplicates(keys).checkpoint()
+    rows = materialize(rows.dropDuplicates(keys))
     n = rows.count()
     if n:
         rows.withColumn("run_date", F.lit(run_date)).write.mode("append").partitionBy("run_date").parquet(path)
