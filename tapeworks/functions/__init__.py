@@ -16,6 +16,7 @@ from tapeworks.functions.time import (
     is_weekday,
     iso_week,
     parse_iso_timestamp,
+    trade_date,
     weekday_name,
     weekdays_between,
 )
@@ -37,6 +38,7 @@ __all__ = [
     "parse_iso_timestamp",
     "safe_pct",
     "sign_label",
+    "trade_date",
     "weekday_name",
     "weekdays_between",
 ]

@@ -45,6 +45,11 @@ def instant_to_date(ts, tz: str = MARKET_TZ) -> Column:
     return F.date_from_unix_date(F.floor(local_seconds / 86400).cast("int"))
 
 
+def trade_date(ts, tz: str = MARKET_TZ) -> Column:
+    """Trading date of a bar timestamp: its calendar date in ``tz`` (New York by default)."""
+    return instant_to_date(ts, tz)
+
+
 def epoch_second_to_date(seconds, tz: str = MARKET_TZ) -> Column:
     """Calendar date in ``tz`` of an epoch second (session time zone ignored)."""
     return instant_to_date(F.timestamp_seconds(_col(seconds)), tz)

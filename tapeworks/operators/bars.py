@@ -115,11 +115,15 @@ def keyed_bars(records: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     )
 
 
+def filter_weekdays(df: DataFrame, date_col: str) -> DataFrame:
+    """Rows whose ``date_col`` is Monday to Friday (Saturday and Sunday dropped; no holidays)."""
+    return df.where(is_weekday(date_col))
+
+
 def weekday_bars(records: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Records whose New York trade date is Monday to Friday (no holiday calendar)."""
     return (
-        with_bar_time(records.where(F.col("t").isNotNull()), tz)
-        .where(is_weekday("trade_date"))
+        filter_weekdays(with_bar_time(records.where(F.col("t").isNotNull()), tz), "trade_date")
         .select("file_name", "pos", "ticker", F.timestamp_seconds("sec").alias("bar_time"), "trade_date")
     )
 

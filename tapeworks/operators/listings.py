@@ -93,14 +93,21 @@ def build_dim_ticker(tickers: DataFrame) -> DataFrame:
     )
 
 
+def insert_missing(new: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose key ``existing`` lacks: the insert-only rule of staging and dimensions.
+
+    Keys with a null part in ``existing`` match nothing.
+    """
+    known = existing.select(*keys).dropna().distinct()
+    return new.join(known, keys, "left_anti")
+
+
 def new_dim_tickers(dim_rows: DataFrame, existing: DataFrame) -> DataFrame:
     """Dimension rows whose ticker the existing dimension lacks (insert-only, type 0).
 
-    A ticker already present is left out even if its attributes changed; a
-    null key in ``existing`` matches nothing.
+    A ticker already present is left out even if its attributes changed.
     """
-    known = existing.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-    return dim_rows.join(known, "ticker", "left_anti")
+    return insert_missing(dim_rows, existing, ["ticker"])
 
 
 def ticker_attribute_drift(records: DataFrame) -> DataFrame:

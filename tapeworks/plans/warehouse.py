@@ -122,8 +122,7 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
     dim_date = read_warehouse_table(spark, warehouse, "dim_date")
     bars = staged_daily_winners(staged_bars, tz)
     new_dates = materialize(
-        bars.select(F.col("trade_date").alias("date")).distinct()
-        .join(dim_date.select("date"), "date", "left_anti")
+        L.insert_missing(bars.select(F.col("trade_date").alias("date")).distinct(), dim_date, ["date"])
     )
     no_new_dates = new_dates.isEmpty()
     if late == "drop":

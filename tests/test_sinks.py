@@ -80,3 +80,14 @@ def test_registering_partitioned_tables_twice(spark):
     first = lake.register_external_tables(spark, root, ["fact_daily_price"], "test_lake").collect()
     again = lake.register_external_tables(spark, root, ["fact_daily_price"], "test_lake").collect()
     assert [tuple(r) for r in first] == [tuple(r) for r in again] == [("fact_daily_price", 2)]
+
+
+def test_landed_file_names_lists_only_feed_files(spark):
+    folder = _tmp()
+    for name in ("tickers_2024-01-03_000_p01.json", "tickers_2024-01-03_000_p02.json", "notes.txt"):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("{}")
+    from tapeworks.sources.feeds import landed_file_names
+
+    assert sorted(r.file_name for r in landed_file_names(spark, folder).collect()) == [
+        "tickers_2024-01-03_000_p01.json", "tickers_2024-01-03_000_p02.json"]
