@@ -173,5 +173,7 @@ def register_external_tables(spark: SparkSession, lake_root: str, names: list[st
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
         if spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = '# Partition Information'").count():
             spark.catalog.recoverPartitions(qualified)
+        # the folder may have been replaced since the table was registered: drop cached listings
+        spark.catalog.refreshTable(qualified)
         counts.append((name, spark.sql(f"SELECT count(*) AS n FROM {qualified}").first()["n"]))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
