@@ -169,15 +169,29 @@ def trend_kpis(fact: DataFrame) -> DataFrame:
 
 
 def top_daily_movers(fact: DataFrame, n: int = 5) -> DataFrame:
-    """Per date, the ``n`` largest percentage gainers and losers (ties: smaller ticker)."""
-    moves = close_trend(fact).where(F.col("pct_change").isNotNull())
-    gain = Window.partitionBy("date").orderBy(F.col("pct_change").desc(), F.col("ticker"))
-    loss = Window.partitionBy("date").orderBy(F.col("pct_change").asc(), F.col("ticker"))
-    gainers = moves.withColumn("rank", F.row_number().over(gain)).where(F.col("rank") <= n)
-    losers = moves.withColumn("rank", F.row_number().over(loss)).where(F.col("rank") <= n)
-    cols = ["date", "side", "rank", "ticker", "pct_change"]
-    return gainers.withColumn("side", F.lit("gainer")).select(*cols).unionByName(
-        losers.withColumn("side", F.lit("loser")).select(*cols)
+    """Per date, the ``n`` largest percentage gainers and losers (ties: smaller ticker).
+
+    Both rankings run over one ``PARTITION BY date`` shuffle; each row then
+    yields one output row per side it ranks in.
+    """
+    moves = close_trend(fact).where(F.col("pct_change").isNotNull()).select("date", "ticker", "pct_change")
+    by_date = Window.partitionBy("date")
+    ranked = moves.withColumns(
+        {
+            "gain_rank": F.row_number().over(by_date.orderBy(F.col("pct_change").desc(), F.col("ticker"))),
+            "loss_rank": F.row_number().over(by_date.orderBy(F.col("pct_change").asc(), F.col("ticker"))),
+        }
+    ).where((F.col("gain_rank") <= n) | (F.col("loss_rank") <= n))
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit("gainer").alias("side"), F.col("gain_rank").alias("rank")),
+            F.struct(F.lit("loser").alias("side"), F.col("loss_rank").alias("rank")),
+        )
+    )
+    return (
+        ranked.select("date", "ticker", "pct_change", sides.alias("s"))
+        .where(F.col("s.rank") <= n)
+        .select("date", F.col("s.side").alias("side"), F.col("s.rank").alias("rank"), "ticker", "pct_change")
     )
 
 
