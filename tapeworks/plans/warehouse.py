@@ -33,7 +33,7 @@ from tapeworks.operators.warehouse import dim_date_rows, integrity_check
 from tapeworks.schemas import DIM_DATE, DIM_TICKER, FACT_COLUMNS, FACT_DAILY_PRICE
 from tapeworks.session import materialize, new_work_dir
 from tapeworks.sources.tables import read_table
-from tapeworks.streaming.staging import read_staged_bars, staged_rows
+from tapeworks.streaming.staging import read_staged_rows, staged_rows
 
 TABLES = ("dim_ticker", "fact_daily_price", "dim_date")
 _SCHEMAS = {"dim_ticker": DIM_TICKER, "dim_date": DIM_DATE, "fact_daily_price": FACT_DAILY_PRICE}
@@ -102,6 +102,10 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
              tz: str = MARKET_TZ) -> dict:
     """One incremental load of the whole staging into ``warehouse``; returns row counts.
 
+    ``staged_bars`` has the staged-bar columns; a ``(ticker, timestamp)`` may
+    occur more than once (rows of several staging batches), since the daily
+    winner is a maximum over all of them.
+
     ``late='drop'`` loads facts only for dates new to ``dim_date`` (bars that
     arrive for a loaded date, and a new ticker's history, are not loaded);
     ``late='insert'`` also inserts facts for every ``(ticker, date)`` not yet
@@ -174,8 +178,8 @@ def load_in_runs(spark: SparkSession, root: str, warehouse: str, cutoffs: Sequen
     Run ``i`` stages the listing and bar files named in its date range: its
     bar records are deduplicated and written to ``_staging/bars/batch_id=<i>``
     (replacing that folder on a rerun), and staged tickers gain the winning
-    record of tickers staging lacks.  The load then reads staging as it
-    stands after the run (batches ``<= i``, one row per ``(ticker, ms)``).
+    record of tickers staging lacks.  The load then reads the staged rows of
+    batches ``<= i``; its date filter applies before any aggregation.
     """
     listing_files = read_table(spark, root, "listing_files")
     bar_records = read_table(spark, root, "bar_records")
@@ -187,7 +191,7 @@ def load_in_runs(spark: SparkSession, root: str, warehouse: str, cutoffs: Sequen
             winners.join(staged_tickers.select("ticker"), "ticker", "left_anti")
         )
         staged_rows(_in_run(bar_records, lo, hi)).write.mode("overwrite").parquet(f"{staging}/batch_id={i}")
-        staged_bars = read_staged_bars(spark, staging, up_to_batch=i)
+        staged_bars = read_staged_rows(spark, staging, up_to_batch=i)
         counts.append(load_run(spark, staged_tickers, staged_bars, warehouse, late, on_written))
     return counts
 

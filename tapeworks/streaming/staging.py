@@ -77,6 +77,19 @@ def read_staged_files(spark: SparkSession, staging: str) -> DataFrame:
     return rows.dropDuplicates(["file_name"])
 
 
+def read_staged_rows(spark: SparkSession, staging: str, up_to_batch: int | None = None) -> DataFrame:
+    """Staged rows as the batches wrote them (a ``(ticker, t)`` may recur across batches).
+
+    Daily winners can be taken straight from these rows -- the latest bar of a
+    day over all rows is the latest over the per-key winners -- so a load can
+    filter them to its dates before any aggregation.
+    """
+    rows = spark.read.schema(STAGED_WITH_MS + ", batch_id int").parquet(staging)
+    if up_to_batch is not None:
+        rows = rows.where(F.col("batch_id") <= up_to_batch)
+    return rows
+
+
 def read_staged_bars(spark: SparkSession, staging: str, up_to_batch: int | None = None) -> DataFrame:
     """The staged bars table: one row per distinct ``(ticker, t)`` over every batch
     (or over batches ``<= up_to_batch``, pruned by folder)."""
@@ -86,9 +99,11 @@ def read_staged_bars(spark: SparkSession, staging: str, up_to_batch: int | None
     best = F.max(F.struct(F.col("transactions").alias("n32"), F.col("volume").alias("v"),
                           F.col("close").alias("c"), F.col("high").alias("h"), F.col("low").alias("l"),
                           F.col("open").alias("o"), F.col("vwap").alias("vw"))).alias("w")
-    return rows.groupBy("ticker", "t").agg(best, F.first("timestamp").alias("timestamp")).select(
+    # timestamp is derived from the grouping key, so filters on it (and on dates
+    # derived from it) can be pushed below the dedupe
+    return rows.groupBy("ticker", "t").agg(best).select(
         "ticker",
         F.col("w.v").alias("volume"), F.col("w.vw").alias("vwap"), F.col("w.o").alias("open"),
         F.col("w.c").alias("close"), F.col("w.h").alias("high"), F.col("w.l").alias("low"),
-        "timestamp", F.col("w.n32").alias("transactions"),
+        F.timestamp_seconds(epoch_ms_to_second("t")).alias("timestamp"), F.col("w.n32").alias("transactions"),
     ).select(*STAGED_BAR_COLUMNS)
