@@ -73,3 +73,34 @@ def test_stream_results_do_not_depend_on_arrival_order(spark):
     assert list(mt1["bars"]) == [2, 1]  # AAA and BBB on day 1 (one AAA bar per second); AAA on day 2
     assert list(mt1["tickers"]) == [2, 1]
     assert mt1.loc[0, "total_volume"] == 70.0  # AAA's winning 60 plus BBB's 10
+
+
+def test_bar_staging_restart_reads_no_file_twice(spark, sf0001):
+    import shutil
+
+    from tapeworks.plans.reference_sql import STAGED_BARS_SQL
+    from tapeworks.sources.feeds import land_feeds
+    from tapeworks.sources.tables import read_table
+    from tapeworks.streaming.staging import read_staged_bars, stage_bars_stream
+
+    raw = tempfile.mkdtemp(prefix="raw-", dir="/tmp")
+    land_feeds(read_table(spark, sf0001, "listing_files"), read_table(spark, sf0001, "bar_files"),
+               read_table(spark, sf0001, "bar_records"), raw, f"{raw}-report")
+    work = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+    inbox = f"{work}/inbox"
+    os.makedirs(inbox)
+    names = sorted(os.listdir(f"{raw}/bars"))
+    half = len(names) // 2
+    for name in names[:half]:
+        shutil.copy(f"{raw}/bars/{name}", inbox)
+    args = (spark, inbox, f"{work}/staged", f"{work}/checkpoint", f"{work}/archive")
+    stage_bars_stream(*args, max_files_per_trigger=5)
+    for name in names[half:]:
+        shutil.copy(f"{raw}/bars/{name}", inbox)
+    stage_bars_stream(*args, max_files_per_trigger=5)  # restart on the same checkpoint
+    stage_bars_stream(*args, max_files_per_trigger=5)  # nothing new: no batch at all
+
+    manifest = spark.read.parquet(f"{work}/staged_files").select("file_name").toPandas()
+    assert len(manifest) == len(names) and manifest.file_name.is_unique
+    assert_same_rows(read_staged_bars(spark, f"{work}/staged"), duckdb_rows(sf0001, STAGED_BARS_SQL))
+    assert os.listdir(f"{work}/archive")  # processed files leave the inbox for the archive
