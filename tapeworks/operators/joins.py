@@ -16,6 +16,16 @@ from tapeworks.session import materialize
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``(side, broadcast)``: ``small`` stored once and marked for broadcast when it has at
+    most ``max_rows`` rows; otherwise returned unmarked with ``False``, so the caller can
+    plan the other way (for example aggregate the large side before joining)."""
+    stored = materialize(small)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored), True
+    return stored, False
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
@@ -24,10 +34,7 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     rows, so the check costs a count of a small table, not a second
     evaluation.  Callers pass narrow key projections.
     """
-    stored = materialize(small)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    return checked_broadcast(small, max_rows)[0]
 
 
 def semi_join_keys(big: DataFrame, keys: DataFrame, on, *, anti: bool = False,

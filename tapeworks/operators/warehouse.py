@@ -20,7 +20,7 @@ from tapeworks.functions import (
     weekday_name,
 )
 from tapeworks.operators.bars import daily_winners, keyed_bars, stage_dedupe
-from tapeworks.operators.joins import bounded_broadcast
+from tapeworks.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, checked_broadcast
 from tapeworks.schemas import DIM_DATE_COLUMNS, FACT_COLUMNS
 
 
@@ -46,15 +46,21 @@ def build_dim_date(records: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     return dim_date_rows(keyed_bars(records, tz).select(F.col("trade_date").alias("date")))
 
 
-def build_fact_daily_price(records: DataFrame, listed: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+def build_fact_daily_price(records: DataFrame, listed: DataFrame, tz: str = MARKET_TZ,
+                           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One deduplicated bar per listed ticker and New York date.
 
     ``listed`` holds the ``ticker`` keys to keep.  The winner per key has the
     latest second, then the most trades, then the largest v, c, h, l, o, vw.
     """
     bars = keyed_bars(records, tz).select("ticker", "trade_date", "sec", "n32", "v", "c", "h", "l", "o", "vw")
-    bars = bars.join(bounded_broadcast(listed.select("ticker")), "ticker", "left_semi")
-    return daily_winners(bars).select(*FACT_COLUMNS)
+    keys, broadcast = checked_broadcast(listed.select("ticker").distinct(), max_rows)
+    if broadcast:
+        # a small key list: drop unlisted bars before the shuffle
+        return daily_winners(bars.join(keys, "ticker", "left_semi")).select(*FACT_COLUMNS)
+    # a large key list: reduce bars to one per ticker and day first (combined map-side, so a
+    # hot symbol never meets the join whole), then join the much smaller daily rows
+    return daily_winners(bars).join(keys, "ticker", "left_semi").select(*FACT_COLUMNS)
 
 
 def facts_on_dates(fact: DataFrame, dates: DataFrame) -> DataFrame:
