@@ -38,7 +38,7 @@ def dedupe_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_universe(spark: SparkSession, root: str) -> DataFrame:
-    """Active NYSE stocks from the deduplicated ticker records."""
+    """Active stocks of the XNYS exchange from the deduplicated ticker records."""
     return L.filter_universe(dedupe_tickers(spark, root))
 
 
@@ -198,7 +198,7 @@ def latest_vs_prior_close(spark: SparkSession, root: str) -> DataFrame:
 
 
 def universe_latest_vs_prior(spark: SparkSession, root: str) -> DataFrame:
-    """Latest against previous weekday close for the listed active NYSE stocks."""
+    """Latest against previous weekday close for the active XNYS stocks."""
     return M.universe_latest_vs_prior(fact_daily_price(spark, root), filter_universe(spark, root))
 
 
