@@ -19,7 +19,7 @@ from tapeworks.functions import (
     iso_week,
     weekday_name,
 )
-from tapeworks.operators.bars import daily_winners, keyed_bars, stage_dedupe
+from tapeworks.operators.bars import daily_winners, keyed_bars
 from tapeworks.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, checked_broadcast
 from tapeworks.schemas import DIM_DATE_COLUMNS, FACT_COLUMNS
 
@@ -153,13 +153,3 @@ def integrity_check(fact: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame)
         stacked = stacked.unionByName(part)
     return _sum_rows(stacked)
 
-
-__all__ = [
-    "build_dim_date",
-    "build_fact_daily_price",
-    "dim_date_rows",
-    "facts_on_dates",
-    "integrity_check",
-    "load_counts",
-    "stage_dedupe",
-]
