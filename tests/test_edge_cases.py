@@ -185,3 +185,19 @@ def test_fact_is_the_same_without_a_broadcast(spark, sf001):
     plan = large._jdf.queryExecution().executedPlan().toString()
     assert plan.index("LeftSemi") < plan.index("SortAggregate")  # the join sits above the aggregation
     assert_same_rows(large, small.toPandas())
+
+
+def test_no_job_uses_an_unpartitioned_window_or_python_rows(spark, sf001):
+    import re
+
+    from tapeworks.plans import reports
+    from tapeworks.plans.reference_sql import REFERENCE_SQL
+
+    seen = 0
+    for name in sorted(n for n in REFERENCE_SQL if hasattr(reports, n)):
+        plan = getattr(reports, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+        seen += len(windows)
+        assert not any("], [], [" in line for line in windows), f"{name} has a window without PARTITION BY"
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+    assert seen > 10  # the check did look at the measures' windows
