@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, exact_dedup, mixing
+from tapeworks.llm import bpe, exact_dedup, jaccard_join, mixing
 from tapeworks.sources.tables import read_table
 
 
@@ -29,3 +29,8 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return (bpe.decode(bpe.encode(read_table(spark, root, "documents"), path), path)
             .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles overlap by 90% or more, linked step by step."""
+    return jaccard_join.jaccard_components(read_table(spark, root, "documents"), words=3, percent=90)
