@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, exact_dedup, jaccard_join, mixing
+from tapeworks.llm import bpe, exact_dedup, jaccard_join, language_id, mixing, neighbours, quality, toxicity
+from tapeworks.llm import token_counts as token_counts_
+from tapeworks.llm.common import fold
 from tapeworks.sources.tables import read_table
 
 
@@ -34,3 +36,49 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose 3-word shingles overlap by 90% or more, linked step by step."""
     return jaccard_join.jaccard_components(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def _scored(spark: SparkSession, root: str, score, label: str, folds: int, held_out: int) -> DataFrame:
+    """Scores of all documents by a classifier that one fold of the labels is kept from."""
+    labels = read_table(spark, root, "labels").where(fold("doc_id", folds) != held_out)
+    return (score(read_table(spark, root, "documents"), labels, label_col=label)
+            .select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score",
+                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the ``labels`` table."""
+    return _scored(spark, root, toxicity.score_toxicity, "toxic", 4, 2)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the ``labels`` table."""
+    return _scored(spark, root, quality.score_quality, "quality", 5, 0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, from its text, its source and the web pages that show it.
+
+    The address of a page in ``pages`` ends in the number of the document it shows; of
+    several such pages the first counts.
+    """
+    shown = F.regexp_extract("url", r"/(\d{1,18})(?:\.\w+)?(?:[?#].*)?$", 1)
+    pages = (read_table(spark, root, "pages").select(shown.alias("shown"), "page_id", "url", F.regexp_extract("html", "(?is)<html[^>]*>", 0).alias("markup"))
+             .where("shown != ''").groupBy(F.col("shown").cast("long").alias("page_of"))
+             .agg(F.min(F.struct("page_id", "url", "markup")).alias("page")))
+    documents = read_table(spark, root, "documents")
+    labelled = documents.select("text", "lang")
+    rows = (documents.select("doc_id", "text", "source").join(pages, F.col("doc_id") == F.col("page_of"), "left")
+            .select("doc_id", "text", "source", "page.url", "page.markup"))
+    return language_id.identify_languages(rows, labelled, markup_col="markup", url_col="url", host_col="source")
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has under a public vocabulary read as a unigram model."""
+    return token_counts_.count_tokens(read_table(spark, root, "documents"), token_counts_.vocabulary_file())
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
