@@ -20,7 +20,7 @@ from tapeworks.llm.common import stored
 
 #: Vectors the hyperplanes are fitted on; all vectors are indexed.
 FIT_VECTORS = 20_000
-TREES = 6
+TREES = 8
 #: Vectors in a leaf that one task compares at once; larger leaves are split over tasks.
 TOGETHER = 4096
 
@@ -74,11 +74,12 @@ class Forest:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", *,
-            k: int = 10, share: float = 0.5, trees: int = TREES, leaf_size: int = 64) -> DataFrame:
+            k: int = 10, share: float = 1.25, least: int = 2500, trees: int = TREES, leaf_size: int = 256) -> DataFrame:
     """The ``k`` vectors found nearest to each query by Euclidean distance, the query's own id left out.
 
     A query opens leaves that hold, all trees together, ``share`` times as many vectors
-    as there are.  Returns ``query_id, rank`` (from 1), ``vec_id`` and ``score``, the
+    as there are, and ``least`` at least.  Vectors without clusters need a large share;
+    with clusters a small one will do.  Returns ``query_id, rank`` (from 1), ``vec_id`` and ``score``, the
     distance in double precision; ties go to the smaller id.
 
     Vectors that are null, zero or not finite take no part, nor do those of another
@@ -117,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
 
     def visit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            part["leaf"] = [forest.value.search(np.array(v, np.float32), held.value, share * total) for v in part["v"]]
+            part["leaf"] = [forest.value.search(np.array(v, np.float32), held.value, max(share * total, least)) for v in part["v"]]
             yield part
 
     lanes = lambda leaf_count: F.ceil(leaf_count / TOGETHER).cast("int")
@@ -131,14 +132,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
         if not len(asked) or not len(there):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         there = there.sort_values("id")
-        ids, v, found = there["id"].to_numpy(), np.array(there["v"].tolist()), []
-        for query, x in zip(asked["id"], asked["v"], strict=True):
-            score = np.sqrt(((v - np.asarray(x)) ** 2).sum(axis=1))
-            score[ids == query] = np.inf
-            best = np.argsort(score, kind="stable")[:k]
-            best = best[np.isfinite(score[best])]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(found)
+        ids, v = there["id"].to_numpy(), np.array(there["v"].tolist())
+        x, queries, found = np.array(asked["v"].tolist()), asked["id"].to_numpy(), []
+        step = max((1 << 22) // v.size, 1)
+        for first in range(0, len(x), step):
+            score = np.sqrt(((v[None] - x[first : first + step, None]) ** 2).sum(axis=2))
+            own = queries[first : first + step, None]
+            score[own == ids[None]] = np.inf
+            best = np.argsort(score, axis=1, kind="stable")[:, :k]
+            found.append(pd.DataFrame({"query_id": np.repeat(own, best.shape[1]), "vec_id": ids[best].ravel(), "score": np.take_along_axis(score, best, 1).ravel()}))
+        found = pd.concat(found)
+        return found[np.isfinite(found["score"])]
 
     best = F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, k)
     return (visits.groupBy("leaf", "lane").cogroup(dealt.groupBy("leaf", "lane"))
