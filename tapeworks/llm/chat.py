@@ -76,20 +76,24 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     first = (nodes.join(known, ["tree", "parent"], "left")
              .select("tree", "node", F.when(F.col("found"), F.col("parent")).alias("up"), "score", F.lit(1).cast("long").alias("length")))
     largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 1
-    jumps = [stored(first)]
-    while 1 << (len(jumps) - 1) < largest:
+    # jumps[k]: messages with an ancestor 2**k steps up; totals: those summed up to their root
+    dealt = stored(first)
+    jumps, totals = [dealt.where("up IS NOT NULL")], dealt.where("up IS NULL")
+    while 1 << (len(jumps) - 1) < largest and not jumps[-1].isEmpty():  # a circle never ends by itself
         here = jumps[-1]
-        above = here.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("score").alias("score2"), F.col("length").alias("length2"))
-        jumps.append(stored(here.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("up2").alias("up"), (F.col("score") + F.coalesce("score2", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("length2", F.lit(0))).alias("length"))))
+        above = (here.unionByName(totals)
+                 .select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("score").alias("score2"), F.col("length").alias("length2")))
+        dealt = stored(here.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("up2").alias("up"), (F.col("score") + F.col("score2")).alias("score"), (F.col("length") + F.col("length2")).alias("length")))
+        jumps.append(dealt.where("up IS NOT NULL"))
+        totals = totals.unionByName(dealt.where("up IS NULL"))
     parents = nodes.where("parent IS NOT NULL").select("tree", F.col("parent").alias("node")).distinct()
-    leaves = jumps[-1].where("up IS NULL").join(parents, ["tree", "node"], "left_anti")  # a message in a circle has no root
+    leaves = totals.join(parents, ["tree", "node"], "left_anti")  # a message in a circle has no root
     rank = F.row_number().over(Window.partitionBy("tree").orderBy((F.col("score") / F.col("length")).desc(), "node"))
     path = (leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
             .select("tree", F.col("node").alias("leaf"), "branch", "node", (F.col("length") - 1).alias("depth")))
     for k in reversed(range(len(jumps))):
-        up = jumps[k].where("up IS NOT NULL").select("tree", "node", "up")
+        up = jumps[k].select("tree", "node", "up")
         path = stored(path.unionByName(path.join(up, ["tree", "node"]).select("tree", "leaf", "branch", F.col("up").alias("node"), (F.col("depth") - (1 << k)).alias("depth"))))
     return path
 
