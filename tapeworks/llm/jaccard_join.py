@@ -1,12 +1,13 @@
 """Exact Jaccard join on word shingles, by size-banded tiles and bitmap signatures.
 
-Two sets can only be similar enough if their sizes are close and few shingles
-are in one but not the other, at most ``D`` within a band of sizes.  The shingles
-of each set are dealt into more than ``D`` slots by their hash, so two similar
-sets agree on whole slots.  A tile holds the sets of a band that agree on one
-slot; only sets that share a tile are ever compared.  In a tile, the bits by
-which two signatures differ bound the overlap from above.  Pairs that pass are
-decided by intersecting their sorted shingle arrays.
+If all sets are ordered in the same way, two similar sets share one of their first
+shingles: with a similarity of 80 % or more, one of the first fifth.  A tile holds
+the sets of a band of sizes that have one shingle among their first; only sets
+that share a tile are ever compared.  The order puts rare shingles first, by
+counts over the whole corpus in a fixed number of cells, so passages that many
+documents share make few tiles.  In a tile, the bits by which two signatures
+differ bound the overlap from above.  Pairs that pass are decided by intersecting
+their sorted shingle arrays.
 
 Sets that are equal are joined once, as one class.  In a tile of many similar
 sets, each is first compared with the tile's most connected member alone; only
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from tapeworks.llm.common import mix, shingle_sets, stored, text_of, utf8
 from tapeworks.llm.components import connected_components
 
+#: Cells in which shingles are counted to order them, a power of two.
+CELLS = 1 << 16
+BAND_RATIO = 4
 #: 64-bit words of a signature.
 SIGNATURE_WORDS = 8
 #: Signatures compared with all others of their tile at once.
@@ -39,46 +42,25 @@ def most_different(sizes: int, percent: int) -> int:
     return sizes * (100 - percent) // (100 + percent)
 
 
-@cache
-def band(size: int, percent: int) -> tuple[int, int, int]:
-    """The band of a set size: its number, the most shingles linked sets differ by, and its slots."""
-    number, low = 0, 1
-    while True:
-        high = max(low + 1, math.floor(low * (100 / percent) ** 2))
-        if size < high:
-            break
-        number, low = number + 1, high
-    differ = most_different(2 * (high - 1), percent)
-    slots, least = differ + 1, math.ceil(low * percent / 100)
-    # more slots until it is very unlikely that a set leaves all but ``differ`` of them empty
-    while differ and (math.lgamma(slots + 1) - math.lgamma(differ + 1) - math.lgamma(slots - differ + 1)
-                      + least * math.log(differ / slots)) > -12:
-        slots += 1
-    return number, differ, slots
-
-
-def tiles_of(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The tiles of a set given as its sorted shingle hashes."""
-    size, found = len(shingles), []
-    if not size:
-        return shingles
-    reached = {band(s, percent) for s in (size, size * 100 // percent)}
-    numbers = {x[0] for x in reached}
-    if max(numbers) - min(numbers) > 1:  # bands of small sizes are narrow
-        reached = {band(s, percent) for s in range(size, size * 100 // percent + 1)}
-    for number, differ, slots in reached:
-        if not differ:
-            continue  # only equal sets are linked
-        scrambled = mix(shingles + np.uint64(number + 1))
-        slot = ((shingles >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32)  # ascending, as the hashes are
-        begins = np.flatnonzero(np.diff(slot, prepend=slots + 1))
-        content = np.add.reduceat(scrambled, begins)
-        used = slot[begins]
-        if len(used) <= differ:  # a linked set may agree on empty slots alone
-            empty = np.setdiff1d(np.arange(slots, dtype=np.uint64), used)
-            used, content = np.concatenate([used, empty]), np.concatenate([content, np.zeros(len(empty), np.uint64)])
-        found.append(mix(content + mix(used + np.uint64(number << 32 | 1))))
-    return np.concatenate(found) if found else shingles[:0]
+def band(size: int) -> int:
+    """The number of a set size's band; the largest size of a band is just below BAND_RATIO times its smallest."""
+    return int(math.log(size) / math.log(BAND_RATIO) + 1e-9)
+
+
+def tiles_of(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """The tiles of a set given as its sorted shingle hashes.
+
+    Two sets meet in the band of the larger one, so a set near the end of its band
+    also has tiles in the next.
+    """
+    size = len(shingles)
+    largest = size * 100 // percent
+    if not size or not most_different(size + largest, percent):
+        return shingles[:0]  # only equal sets are linked
+    first = size - -(-size * percent // 100) + 1
+    order = np.argsort(counts[shingles & np.uint64(len(counts) - 1)], kind="stable")
+    chosen = shingles[order[:first]]
+    return np.concatenate([mix(chosen + mix(np.uint64([number + 1]))) for number in {band(size), band(largest)}])
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -93,7 +75,22 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.uint64).view(np.int64)))
 
 
-def _sketch(words: int, percent: int):
+def _cell_counts(words: int):
+    """How many sets have a shingle in each cell, by task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                sets = shingle_sets(*utf8(batch.slice(first, 1000).column("text")), words)
+                counts += np.bincount((np.concatenate(sets) & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+
+    return run
+
+
+def _sketch(words: int, percent: int, counts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
@@ -103,7 +100,7 @@ def _sketch(words: int, percent: int):
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                      pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-                     _list_array([tiles_of(s, percent) for s in sets])],
+                     _list_array([tiles_of(s, percent, counts.value) for s in sets])],
                     ["id", "n_shingles", "set_hash", "signature", "tiles"])
 
     return run
@@ -135,8 +132,26 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([len(s) for s in y], pa.int64()), pa.array(shared, pa.int64())], ["a", "b", "na", "nb", "shared"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, kind: str, percent: int) -> DataFrame:
+def _possible(percent: int):
+    """Keeps the pairs whose signatures leave room for enough overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (utf8(batch.column(c))[0].view(np.uint64).reshape(-1, SIGNATURE_WORDS) for c in ("x", "y"))
+                sizes = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
+                differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                yield batch.select(["a", "b"]).filter(pa.array(differ <= sizes * (100 - percent) // (100 + percent)))
+
+    return run
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, kind: str, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    signed = lambda name, n, bits: classes.select(F.col("id").alias(name), F.col("n_shingles").alias(n), F.col("signature").alias(bits))
+    pairs = (pairs.join(signed("b", "nb", "y"), "b").join(signed("a", "na", "x"), "a")
+             .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
+             .mapInArrow(_possible(percent), f"a {kind}, b {kind}"))
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"))
     return (both.select("a", "b", "x", "y").mapInArrow(_overlap, f"a {kind}, b {kind}, na long, nb long, shared long")
@@ -209,14 +224,18 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     """
     texts = documents.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    sketches = stored(texts.mapInArrow(_sketch(words, percent), f"id {kind}, n_shingles long, set_hash long, signature binary, tiles array<long>"))
+    cells = texts.mapInArrow(_cell_counts(words), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(CELLS, np.int64)
+    counts[cells["cell"]] = cells["n"]
+    counts = documents.sparkSession.sparkContext.broadcast(counts)
+    sketches = stored(texts.mapInArrow(_sketch(words, percent, counts), f"id {kind}, n_shingles long, set_hash long, signature binary, tiles array<long>"))
 
     # equal sets are one class, which its smallest id stands for
     key = ["n_shingles", "set_hash", "signature"]
-    classes = stored(sketches.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("id", "tiles")).alias("first"))
-                     .select(*key, F.col("first.id").alias("id"), F.col("first.tiles").alias("tiles")))
+    sets_of = sketches.where("n_shingles > 0").groupBy(*key)
+    classes = stored(sets_of.agg(F.min("id").alias("id")))
     tile = Window.partitionBy("tile")
-    shared = stored(classes.select("id", F.explode("tiles").alias("tile"))
+    shared = stored(sets_of.agg(F.min(F.struct("id", "tiles")).alias("first")).select("first.id", F.explode("first.tiles").alias("tile"))
                     .withColumn("members", F.count("*").over(tile)).where("members > 1").select("tile", "id"))
     sets = stored(texts.join(shared.select("id").distinct(), "id").dropDuplicates(["id"])
                   .mapInArrow(_shingles(words), f"id {kind}, shingles array<long>"))
@@ -230,7 +249,7 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
         pivot = F.max_by(F.struct("id", "component"), F.struct("ties", F.xxhash64("id"))).over(tile)
         stars = stored(open_tiles.withColumn("pivot", pivot).where("id != pivot.id"))
         pairs = stars.where("component != pivot.component").select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
-        found = _verified(pairs, sets, kind, percent)
+        found = _verified(pairs, classes, sets, kind, percent)
         links = stored(found if links is None else links.unionByName(found))
         roots = connected_components(links, "a", "b")
         labelled = stars.select("tile", "id", "ties").join(roots.withColumnsRenamed({"node": "id"}), "id", "left")
@@ -244,7 +263,7 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
         signed = open_tiles.join(classes.select("id", "n_shingles", "signature"), "id")
         pairs = (signed.select("tile", "id", "component", "n_shingles", "signature").repartition("tile").sortWithinPartitions("tile")
                  .mapInArrow(_compare_tiles(percent), f"a {kind}, b {kind}").distinct())
-        links = stored(links.unionByName(_verified(pairs, sets, kind, percent)))
+        links = stored(links.unionByName(_verified(pairs, classes, sets, kind, percent)))
         roots = connected_components(links, "a", "b")
 
     by_class = classes.select(*key, F.col("id").alias("class_id"))
