@@ -69,7 +69,7 @@ def parse_iso_timestamp(text) -> Column:
 
 def file_name_date(name) -> Column:
     """The ``yyyy-MM-dd`` part of a landed file name as a DATE."""
-    return F.to_date(F.regexp_extract(_col(name), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(_col(name), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def is_weekday(date) -> Column:

@@ -30,7 +30,7 @@ LEAF_CHARS = 4096
 #: Characters first encoded anew on either side of a join.
 WINDOW = 32
 #: Distinct words a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 _WORD = re.compile(NOT_SPACE + "+")
 

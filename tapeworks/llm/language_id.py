@@ -34,7 +34,7 @@ EVIDENCE = 200
 #: Texts whose host or domain outweighs the next wider prior.
 HOST_STRENGTH = 20.0
 
-_FOLD = np.arange(256, dtype=np.uint64)
+_FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 32
 _FOLD[:0x41] = 32  # digits, punctuation and white space separate words
 _FOLD[0x5B:0x61] = _FOLD[0x7B:0x80] = 32
@@ -42,9 +42,8 @@ _FOLD[0x5B:0x61] = _FOLD[0x7B:0x80] = 32
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """Per text, the cells of its byte trigrams; those without a letter are left out."""
-    folded = _FOLD[data]
     for first, last in zip(offsets[:-1], offsets[1:], strict=True):
-        part = folded[first:last]
+        part = _FOLD[data[first:last]].astype(np.uint64)
         if len(part) < 3:
             part = np.concatenate([np.full(1, 32, np.uint64), part, np.full(2, 32, np.uint64)])
         three = part[:-2] << np.uint64(16) | part[1:-1] << np.uint64(8) | part[2:]

@@ -24,7 +24,7 @@ from tapeworks.llm.common import text_of
 #: What an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Distinct stretches of text a worker remembers the counts of.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 SPACE_MARK = "▁"
 
 

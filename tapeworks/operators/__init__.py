@@ -5,5 +5,4 @@
 * ``ledgers`` -- file and date ledgers, feed-day discovery and audits.
 * ``warehouse`` -- star schema builders and load checks.
 * ``measures`` -- dashboard price and volume measures over the daily fact.
-* ``joins`` -- size-checked broadcast joins.
 """

@@ -180,7 +180,7 @@ def listing_page_audit(listing_files: DataFrame) -> DataFrame:
     points to was landed (same date and shard, next page number)."""
     pages = listing_files.select(
         "file_name",
-        F.to_date(F.regexp_extract("file_name", _PAGE_NAME, 1), "yyyy-MM-dd").alias("listing_date"),
+        F.try_to_date(F.regexp_extract("file_name", _PAGE_NAME, 1), "yyyy-MM-dd").alias("listing_date"),
         F.nullif(F.regexp_extract("file_name", _PAGE_NAME, 2), F.lit("")).alias("shard"),
         F.nullif(F.regexp_extract("file_name", _PAGE_NAME, 3), F.lit("")).cast("int").alias("page"),
         "status",
@@ -208,7 +208,7 @@ def ticker_lifecycle(records: DataFrame, fact: DataFrame) -> DataFrame:
     row per ticker per date before the join, so the join is ticker-keyed and small.
     """
     dated = records.where(F.col("ticker").isNotNull()).withColumn(
-        "listing_date", F.to_date(F.regexp_extract("file_name", _PAGE_NAME, 1), "yyyy-MM-dd")
+        "listing_date", F.try_to_date(F.regexp_extract("file_name", _PAGE_NAME, 1), "yyyy-MM-dd")
     )
     per_ticker = dated.groupBy("ticker").agg(
         F.min("listing_date").alias("first_listed"),

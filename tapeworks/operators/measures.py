@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions import is_weekday, safe_pct, sign_label, weekdays_between
-from tapeworks.operators.joins import bounded_broadcast
 
 def _by_ticker() -> Window:
     """The one series window: a ticker's facts in date order."""
@@ -121,7 +120,7 @@ def latest_vs_prior_close(fact: DataFrame) -> DataFrame:
 def universe_latest_vs_prior(fact: DataFrame, universe: DataFrame) -> DataFrame:
     """``latest_vs_prior_close`` over weekday facts of the tickers in ``universe``."""
     kept = fact.where(is_weekday("date")).join(
-        bounded_broadcast(universe.select("ticker").distinct()), "ticker", "left_semi"
+        universe.select("ticker"), "ticker", "left_semi"
     )
     return latest_vs_prior_close(kept)
 
@@ -168,20 +167,29 @@ def trend_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
+# Groups a date's tickers are ranked in before the date's ranking.
+_TICKER_GROUPS = 64
+
+
 def top_daily_movers(fact: DataFrame, n: int = 5) -> DataFrame:
     """Per date, the ``n`` largest percentage gainers and losers (ties: smaller ticker).
 
-    Both rankings run over one ``PARTITION BY date`` shuffle; each row then
-    yields one output row per side it ranks in.
+    Rows are first ranked within groups of a date's tickers, so that no task
+    sorts a whole date; only each group's best and worst meet by date.
     """
     moves = close_trend(fact).where(F.col("pct_change").isNotNull()).select("date", "ticker", "pct_change")
-    by_date = Window.partitionBy("date")
-    ranked = moves.withColumns(
-        {
-            "gain_rank": F.row_number().over(by_date.orderBy(F.col("pct_change").desc(), F.col("ticker"))),
-            "loss_rank": F.row_number().over(by_date.orderBy(F.col("pct_change").asc(), F.col("ticker"))),
-        }
-    ).where((F.col("gain_rank") <= n) | (F.col("loss_rank") <= n))
+
+    def extremes(rows: DataFrame, *by: str) -> DataFrame:
+        group = Window.partitionBy(*by)
+        return rows.withColumns(
+            {
+                "gain_rank": F.row_number().over(group.orderBy(F.col("pct_change").desc(), F.col("ticker"))),
+                "loss_rank": F.row_number().over(group.orderBy(F.col("pct_change").asc(), F.col("ticker"))),
+            }
+        ).where((F.col("gain_rank") <= n) | (F.col("loss_rank") <= n))
+
+    grouped = moves.withColumn("ticker_group", F.pmod(F.xxhash64("ticker"), F.lit(_TICKER_GROUPS)))
+    ranked = extremes(extremes(grouped, "date", "ticker_group"), "date")
     sides = F.explode(
         F.array(
             F.struct(F.lit("gainer").alias("side"), F.col("gain_rank").alias("rank")),
@@ -280,6 +288,35 @@ def ohlcv(fact: DataFrame, grain: str) -> DataFrame:
     )
 
 
+def ohlcv_daily(fact: DataFrame) -> DataFrame:
+    """The fact rows in the columns of ``ohlcv``: its day grain."""
+    traded = F.col("vwap").isNotNull() & (F.col("volume") != 0)
+    return fact.select(
+        "ticker", F.col("date").alias("period_start"), "open", "high", "low", "close", "volume",
+        F.when(traded, F.col("vwap")).alias("vwap"),
+        F.col("transactions").cast("bigint").alias("transactions"), F.lit(1).alias("days"),
+    )
+
+
+def max_date_vs_prior_date(fact: DataFrame) -> DataFrame:
+    """Closes on the market's newest weekday date against the weekday date before it.
+
+    Both dates are the same for every ticker.  Tickers without a row on the newest
+    date are left out; one without a row on the prior date has no prior close.
+    """
+    weekdays = fact.where(is_weekday("date"))
+    newest = [row["date"] for row in weekdays.select("date").distinct().orderBy(F.desc("date")).limit(2).collect()]
+    latest, prior = (newest + [None, None])[:2]
+    now = weekdays.where(F.col("date") == F.lit(latest)).select(
+        "ticker", F.col("date").alias("max_date"), F.col("close").alias("max_close"), F.lit(prior).cast("date").alias("prior_date"))
+    before = weekdays.where(F.col("date") == F.lit(prior)).select(
+        "ticker", F.col("date").alias("prior_date"), F.col("close").alias("prior_close"))
+    change = F.col("max_close") - F.col("prior_close")
+    return now.join(before, ["ticker", "prior_date"], "left").select(
+        "ticker", "max_date", "max_close", "prior_date", "prior_close", change.alias("change"),
+        safe_pct(change, "prior_close").alias("pct_change"))
+
+
 def approx_volume_percentiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of daily volume per ticker.
 

@@ -1,9 +1,10 @@
 """Star schema builders: ``dim_ticker``, ``dim_date`` and ``fact_daily_price``.
 
 The fact holds one bar per listed ticker and New York date.  Bars of
-symbols no listing names are dropped (and counted by ``load_counts``).  The
-listed-ticker key list grows with symbols, not bars, so it is broadcast after
-a size check and the bars are never shuffled for the join.
+symbols no listing names are dropped (and counted by ``load_counts``).  Bars are
+reduced to one per ticker and day, combined before the shuffle, before they meet
+the listed tickers, so a hot symbol never meets a join whole.  Joins carry no
+hints: Spark broadcasts a side by its size in bytes or splits skewed keys.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from tapeworks.functions import (
     weekday_name,
 )
 from tapeworks.operators.bars import daily_winners, keyed_bars
-from tapeworks.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, checked_broadcast
 from tapeworks.schemas import DIM_DATE_COLUMNS, FACT_COLUMNS
 
 
@@ -46,26 +46,14 @@ def build_dim_date(records: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     return dim_date_rows(keyed_bars(records, tz).select(F.col("trade_date").alias("date")))
 
 
-def build_fact_daily_price(records: DataFrame, listed: DataFrame, tz: str = MARKET_TZ,
-                           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def build_fact_daily_price(records: DataFrame, listed: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """One deduplicated bar per listed ticker and New York date.
 
     ``listed`` holds the ``ticker`` keys to keep.  The winner per key has the
     latest second, then the most trades, then the largest v, c, h, l, o, vw.
     """
     bars = keyed_bars(records, tz).select("ticker", "trade_date", "sec", "n32", "v", "c", "h", "l", "o", "vw")
-    keys, broadcast = checked_broadcast(listed.select("ticker").distinct(), max_rows)
-    if broadcast:
-        # a small key list: drop unlisted bars before the shuffle
-        return daily_winners(bars.join(keys, "ticker", "left_semi")).select(*FACT_COLUMNS)
-    # a large key list: reduce bars to one per ticker and day first (combined map-side, so a
-    # hot symbol never meets the join whole), then join the much smaller daily rows
-    return daily_winners(bars).join(keys, "ticker", "left_semi").select(*FACT_COLUMNS)
-
-
-def facts_on_dates(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Facts whose date is in ``dates`` (a run's new dates: days, so broadcast-sized)."""
-    return fact.join(bounded_broadcast(dates.select("date").distinct()), "date", "left_semi")
+    return daily_winners(bars).join(listed.select("ticker"), "ticker", "left_semi").select(*FACT_COLUMNS)
 
 
 def load_counts(records: DataFrame, dim_ticker: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
@@ -80,7 +68,7 @@ def load_counts(records: DataFrame, dim_ticker: DataFrame, tz: str = MARKET_TZ)
     tickers = dim_ticker.select("ticker").where(F.col("ticker").isNotNull()).distinct()
     keys = records.select("ticker", "t").distinct()
     flagged = keys.join(
-        bounded_broadcast(tickers.withColumn("listed", F.lit(True))), "ticker", "left"
+        tickers.withColumn("listed", F.lit(True)), "ticker", "left"
     ).withColumn("keyed", F.col("ticker").isNotNull() & F.col("t").isNotNull())
     flagged = flagged.withColumn(
         "date", F.when(F.col("keyed"), epoch_second_to_date(epoch_ms_to_second("t"), tz))
@@ -134,8 +122,8 @@ def integrity_check(fact: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame)
     date_keys = dim_date.select("date").distinct().withColumn("has_date", F.lit(True))
     flagged = (
         fact.select("ticker", "date")
-        .join(bounded_broadcast(ticker_keys), "ticker", "left")
-        .join(bounded_broadcast(date_keys), "date", "left")
+        .join(ticker_keys, "ticker", "left")
+        .join(date_keys, "date", "left")
     )
     parts = [
         _one_row(

@@ -394,6 +394,20 @@ OHLCV_WEEKLY_SQL = _ohlcv_sql("CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS
 OHLCV_MONTHLY_SQL = _ohlcv_sql("CAST(date_trunc('month', date) AS DATE)")
 OHLCV_YEARLY_SQL = _ohlcv_sql("CAST(date_trunc('year', date) AS DATE)")
 
+OHLCV_DAILY_SQL = _FACT + """
+SELECT ticker, date AS period_start, open, high, low, close, volume,
+       CASE WHEN volume <> 0 THEN vwap END AS vwap, CAST(transactions AS BIGINT) AS transactions, 1 AS days
+FROM fact"""
+
+MAX_DATE_VS_PRIOR_DATE_SQL = _FACT + """,
+days AS (SELECT DISTINCT date FROM fact WHERE isodow(date) < 6 ORDER BY date DESC LIMIT 2)
+SELECT f.ticker, f.date AS max_date, f.close AS max_close, p.day AS prior_date, b.close AS prior_close,
+       f.close - b.close AS change, CASE WHEN b.close <> 0 THEN 100 * (f.close - b.close) / b.close END AS pct_change
+FROM fact f
+CROSS JOIN (SELECT CASE WHEN count(*) = 2 THEN min(date) END AS day FROM days) p
+LEFT JOIN fact b ON b.ticker = f.ticker AND b.date = p.day
+WHERE f.date = (SELECT max(date) FROM days)"""
+
 DASHBOARD_TREND_MEASURES_SQL = _SERIES + """
 SELECT ticker, date, open, high, low, close, volume, prev_close, change, pct_change,
        high - low AS range, CASE WHEN low <> 0 THEN 100 * (high - low) / low END AS range_pct,
@@ -588,6 +602,8 @@ REFERENCE_SQL = {
     "ticker_bar_coverage": TICKER_BAR_COVERAGE_SQL,
     "ohlcv_weekly": OHLCV_WEEKLY_SQL,
     "ohlcv_monthly": OHLCV_MONTHLY_SQL,
+    "ohlcv_daily": OHLCV_DAILY_SQL,
+    "max_date_vs_prior_date": MAX_DATE_VS_PRIOR_DATE_SQL,
     "ohlcv_yearly": OHLCV_YEARLY_SQL,
     "dashboard_trend_measures": DASHBOARD_TREND_MEASURES_SQL,
     "load_warehouse": LOAD_WAREHOUSE_SQL,

@@ -265,3 +265,13 @@ def approx_volume_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_trend_measures(spark: SparkSession, root: str) -> DataFrame:
     """All daily dashboard trend measures in one wide table."""
     return M.dashboard_trend_measures(fact_daily_price(spark, root))
+
+
+def ohlcv_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low, close, volume, trades and volume-weighted price per ticker."""
+    return M.ohlcv_daily(fact_daily_price(spark, root))
+
+
+def max_date_vs_prior_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticker's close on the market's newest date against the market's date before it."""
+    return M.max_date_vs_prior_date(fact_daily_price(spark, root))

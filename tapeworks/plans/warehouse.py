@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from tapeworks.functions import MARKET_TZ, epoch_second_to_date, file_name_date
 from tapeworks.operators import bars as B
 from tapeworks.operators import listings as L
-from tapeworks.operators.joins import bounded_broadcast
 from tapeworks.operators.warehouse import dim_date_rows, integrity_check
 from tapeworks.schemas import DIM_DATE, DIM_TICKER, FACT_COLUMNS, FACT_DAILY_PRICE
 from tapeworks.session import materialize, new_work_dir
@@ -128,17 +127,16 @@ def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFr
     new_dates = materialize(
         L.insert_missing(bars.select(F.col("trade_date").alias("date")).distinct(), dim_date, ["date"])
     )
-    no_new_dates = new_dates.isEmpty()
+    # a calendar's worth of dates at most; as literals they prune the fact's date folders
+    dates = [row["date"] for row in new_dates.collect()]
+    no_new_dates = not dates
     if late == "drop":
-        bars = bars.join(
-            bounded_broadcast(new_dates.select(F.col("date").alias("trade_date"))), "trade_date", "left_semi"
-        )
+        bars = bars.where(F.col("trade_date").isin(dates))
     tickers_now = read_warehouse_table(spark, warehouse, "dim_ticker").select("ticker").distinct()
-    bars = bars.join(bounded_broadcast(tickers_now), "ticker", "left_semi")
-    facts = B.daily_winners(bars).select(*FACT_COLUMNS)
+    facts = B.daily_winners(bars).join(tickers_now, "ticker", "left_semi").select(*FACT_COLUMNS)
     loaded = read_warehouse_table(spark, warehouse, "fact_daily_price").select("ticker", "date")
     if late == "drop":
-        loaded = loaded.join(bounded_broadcast(new_dates), "date", "left_semi")
+        loaded = loaded.where(F.col("date").isin(dates))
     n_facts = 0
     if not (late == "drop" and no_new_dates):
         n_facts = _append(facts.join(loaded, ["ticker", "date"], "left_anti"), warehouse, "fact_daily_price",

@@ -9,7 +9,6 @@ setting; it is set by whoever builds the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,10 +50,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared root for one run of ``job``."""
-    path = f"{shared_root(spark)}/tapeworks/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    folder = f"{shared_root(spark)}/tapeworks/{job}-{uuid.uuid4().hex[:12]}"
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    return folder
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, path)`` as Spark itself resolves ``path``, whatever its scheme or the default one."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that every executor means the same place by it."""
+    filesystem, found = hadoop_path(spark, path)
+    address = filesystem.makeQualified(found).toString()
+    return address.replace("file:/", "file:///", 1) if address.startswith("file:/") and not address.startswith("file:///") else address
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tapeworks") -> SparkSession:

@@ -17,28 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeworks.functions import date_string
-from tapeworks.session import materialize
+from tapeworks.session import hadoop_path, materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    from pyarrow import fs
+    filesystem, found = hadoop_path(spark, path)
+    return filesystem.exists(found)
 
-    filesystem, base = fs.FileSystem.from_uri(_uri(path))
-    return filesystem.get_file_info(base).type != fs.FileType.NotFound
 
-
-def _uri(path: str) -> str:
-    return path if "://" in path else f"file://{path}"
-
-
-def _list_dirs(path: str) -> list[str]:
-    from pyarrow import fs
-
-    filesystem, base = fs.FileSystem.from_uri(_uri(path))
-    if filesystem.get_file_info(base).type == fs.FileType.NotFound:
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    filesystem, found = hadoop_path(spark, path)
+    if not filesystem.exists(found):
         return []
-    infos = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
-    return [i.base_name for i in infos if i.type == fs.FileType.Directory]
+    return [entry.getPath().getName() for entry in filesystem.listStatus(found) if entry.isDirectory()]
 
 
 def export_schema(df: DataFrame, partition: str = "run_date") -> T.StructType:
@@ -88,7 +79,7 @@ _VERSION = re.compile(r"^version=(\d+)$")
 
 def latest_version(path: str) -> int | None:
     """Highest ``version=<n>`` folder under ``path``, or None when there is none."""
-    versions = [int(m.group(1)) for d in _list_dirs(path) if (m := _VERSION.match(d))]
+    versions = [int(m.group(1)) for d in _list_dirs(SparkSession.getActiveSession(), path) if (m := _VERSION.match(d))]
     return max(versions) if versions else None
 
 

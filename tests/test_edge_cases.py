@@ -173,18 +173,14 @@ def test_read_only_plans_stay_on_the_jvm(spark, sf001):
     assert "PushedFilters: [IsNotNull(t)]" in scan
 
 
-def test_fact_is_the_same_without_a_broadcast(spark, sf001):
+def test_bars_are_reduced_before_they_meet_the_listed_tickers(spark, sf001):
     from tapeworks.operators.listings import flatten_listings
     from tapeworks.sources.tables import read_table
-    from tests.compare import assert_same_rows
 
-    records = read_table(spark, sf001, "bar_records")
     listed = flatten_listings(read_table(spark, sf001, "listing_files")).select("ticker").dropna()
-    small = W.build_fact_daily_price(records, listed)
-    large = W.build_fact_daily_price(records, listed, max_rows=0)
-    plan = large._jdf.queryExecution().executedPlan().toString()
+    fact = W.build_fact_daily_price(read_table(spark, sf001, "bar_records"), listed)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.index("LeftSemi") < plan.index("SortAggregate")  # the join sits above the aggregation
-    assert_same_rows(large, small.toPandas())
 
 
 def test_no_job_uses_an_unpartitioned_window_or_python_rows(spark, sf001):
