@@ -7,7 +7,7 @@ that share a tile are ever compared.  The order puts rare shingles first, by
 counts over the whole corpus in a fixed number of cells, so passages that many
 documents share make few tiles.  In a tile, the bits by which two signatures
 differ bound the overlap from above.  Pairs that pass are decided by intersecting
-their sorted shingle arrays.
+their sorted shingle arrays, made anew from the texts of these pairs alone.
 
 Sets that are equal are joined once, as one class.  In a tile of many similar
 sets, each is first compared with the tile's most connected member alone; only
@@ -33,6 +33,8 @@ CELLS = 1 << 16
 BAND_RATIO = 4
 #: 64-bit words of a signature.
 SIGNATURE_WORDS = 8
+#: 64-bit words of the bitmap that says which texts a comparison needs.
+BITMAP_WORDS = 1 << 20
 #: Signatures compared with all others of their tile at once.
 BLOCK = 512
 
@@ -106,30 +108,38 @@ def _sketch(words: int, percent: int, counts):
     return run
 
 
-def _shingles(words: int):
+def _similar(words: int, percent: int):
+    """Keeps the pairs (a, b) whose texts ``x`` and ``y`` have similar enough sets.
+
+    Pairs come sorted by ``a``, so the set of a text that many others are compared
+    with is made once for all of them.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                yield pa.RecordBatch.from_arrays([part.column("id"), _list_array(shingle_sets(*utf8(part.column("text")), words))], ["id", "shingles"])
+                changes = np.diff(part.column("a").dictionary_encode().indices.to_numpy(), prepend=-1) != 0
+                own = shingle_sets(*utf8(part.column("x").filter(pa.array(changes))), words)
+                keep = []
+                for i, y in zip(np.cumsum(changes) - 1, shingle_sets(*utf8(part.column("y")), words), strict=True):
+                    x = own[i]
+                    shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum()) if len(x) else 0
+                    keep.append(shared > 0 and shared * 100 >= (len(x) + len(y) - shared) * percent)
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the size of the intersection of the sorted arrays ``x`` and ``y``."""
-    for batch in batches:
-        shared = []
-        x, y = batch.column("x"), batch.column("y")
-        xs, ys = x.values.to_numpy().view(np.uint64), y.values.to_numpy().view(np.uint64)
-        xo, yo = x.offsets.to_numpy(), y.offsets.to_numpy()
-        for i in range(batch.num_rows):
-            a, b = xs[xo[i] : xo[i + 1]], ys[yo[i] : yo[i + 1]]
-            at = np.searchsorted(b, a)
-            at[at == len(b)] = 0
-            shared.append(int((b[at] == a).sum()) if len(b) else 0)
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array([len(s) for s in x], pa.int64()),
-                                          pa.array([len(s) for s in y], pa.int64()), pa.array(shared, pa.int64())], ["a", "b", "na", "nb", "shared"])
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of ``ids`` and few others, chosen before any text is shuffled.
+
+    The ids set bits in a bitmap of fixed size, which is broadcast.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(64 * BITMAP_WORDS))
+    word, bit = F.floor(spot / 64), (spot % 64).cast("int")
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return texts.join(F.broadcast(bitmap), word == F.col("word")).where(F.getbit("bits", bit) == 1).drop("word", "bits")
 
 
 def _possible(percent: int):
@@ -146,16 +156,16 @@ def _possible(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, kind: str, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    kind = f"a {pairs.schema['a'].dataType.simpleString()}, b {pairs.schema['b'].dataType.simpleString()}"
     signed = lambda name, n, bits: classes.select(F.col("id").alias(name), F.col("n_shingles").alias(n), F.col("signature").alias(bits))
-    pairs = (pairs.join(signed("b", "nb", "y"), "b").join(signed("a", "na", "x"), "a")
-             .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-             .mapInArrow(_possible(percent), f"a {kind}, b {kind}"))
-    both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"))
-    return (both.select("a", "b", "x", "y").mapInArrow(_overlap, f"a {kind}, b {kind}, na long, nb long, shared long")
-            .where(F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * percent).select("a", "b"))
+    pairs = stored(pairs.join(signed("b", "nb", "y"), "b").join(signed("a", "na", "x"), "a")
+                   .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
+                   .mapInArrow(_possible(percent), kind))
+    text_of_each = lambda name, text: _texts_of(pairs.select(F.col(name).alias("id")), texts).select(F.col("id").alias(name), F.col("text").alias(text))
+    both = pairs.join(text_of_each("b", "y"), "b").join(text_of_each("a", "x"), "a")
+    return both.select("a", "b", "x", "y").mapInArrow(_similar(words, percent), kind).distinct()
 
 
 def _compare_tiles(percent: int):
@@ -237,8 +247,6 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     tile = Window.partitionBy("tile")
     shared = stored(sets_of.agg(F.min(F.struct("id", "tiles")).alias("first")).select("first.id", F.explode("first.tiles").alias("tile"))
                     .withColumn("members", F.count("*").over(tile)).where("members > 1").select("tile", "id"))
-    sets = stored(texts.join(shared.select("id").distinct(), "id").dropDuplicates(["id"])
-                  .mapInArrow(_shingles(words), f"id {kind}, shingles array<long>"))
 
     # similar sets star-wise: each member with the one that shares most tiles with others
     ties = shared.groupBy("id").agg(F.count("*").alias("ties"))
@@ -249,7 +257,7 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
         pivot = F.max_by(F.struct("id", "component"), F.struct("ties", F.xxhash64("id"))).over(tile)
         stars = stored(open_tiles.withColumn("pivot", pivot).where("id != pivot.id"))
         pairs = stars.where("component != pivot.component").select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
-        found = _verified(pairs, classes, sets, kind, percent)
+        found = _verified(pairs, classes, texts, words, percent)
         links = stored(found if links is None else links.unionByName(found))
         roots = connected_components(links, "a", "b")
         labelled = stars.select("tile", "id", "ties").join(roots.withColumnsRenamed({"node": "id"}), "id", "left")
@@ -263,7 +271,7 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
         signed = open_tiles.join(classes.select("id", "n_shingles", "signature"), "id")
         pairs = (signed.select("tile", "id", "component", "n_shingles", "signature").repartition("tile").sortWithinPartitions("tile")
                  .mapInArrow(_compare_tiles(percent), f"a {kind}, b {kind}").distinct())
-        links = stored(links.unionByName(_verified(pairs, classes, sets, kind, percent)))
+        links = stored(links.unionByName(_verified(pairs, classes, texts, words, percent)))
         roots = connected_components(links, "a", "b")
 
     by_class = classes.select(*key, F.col("id").alias("class_id"))
