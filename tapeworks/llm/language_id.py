@@ -19,14 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm.common import mix, stored, text_of, utf8
 
-#: Labelled texts the likelihoods are learned from, per language, and the characters used of each.
+#: Labelled texts the likelihoods are learned from, per language.
 FIT_TEXTS = 500
-FIT_CHARS = 4000
 #: Cells that trigrams are hashed to.
 CELLS = 1 << 16
 #: Trigrams of a text count as so many independent ones at most; neighbours overlap.
@@ -51,27 +50,39 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         yield (mix(three) % np.uint64(CELLS)).astype(np.int64)
 
 
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each text by the cells of its trigrams and how often each occurs."""
+    for batch in batches:
+        found = [np.unique(cells, return_counts=True) for cells in _trigrams(*utf8(batch.column("text")))]
+        cells, times = (pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("draw"), cells, times], ["lang", "draw", "cells", "times"])
+
+
 def fit_likelihoods(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Log-likelihoods of trigrams by language from at most FIT_TEXTS labelled texts of each.
+    """Log-likelihoods of trigrams by language from at most FIT_TEXTS different labelled texts of each.
 
-    Returns the languages, a row of log-probabilities for each, and for each the
+    The texts are drawn by a hash and counted whole; at most CELLS numbers of each
+    reach the driver.  Returns the languages, a row of log-probabilities for each, and for each the
     mean log-likelihood below which more than half of a text's trigrams are foreign.
     """
-    texts = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    languages = [r[0] for r in texts.select(lang_col).distinct().orderBy(lang_col).collect()]
+    texts = (labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+             .select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("draw"), F.col(text_col).cast("string").alias("text")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = texts.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= FIT_TEXTS).drop("place")
+    sample = (texts.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
+              .mapInArrow(_count_trigrams, "lang string, draw long, cells array<long>, times array<long>")
+              .orderBy("lang", "draw").toArrow())
+    of = np.array(sample.column("lang").to_pylist(), object)
+    languages = sorted(set(of))
+    cells, times = ([x.values.to_numpy() for x in sample.column(c)] for c in ("cells", "times"))
     counts, least = np.full((len(languages), CELLS), 0.05), []
-    samples = []
-    for k, language in enumerate(languages):
-        order = F.xxhash64(text_col)
-        rows = (texts.where(F.col(lang_col) == language).select(order.alias("draw"), F.substring(text_col, 1, FIT_CHARS).alias("t"))
-                .orderBy("draw", "t").limit(FIT_TEXTS).toArrow())
-        cells = list(_trigrams(*utf8(rows.column("t").cast(pa.string()))))
-        samples.append(cells)
-        for c in cells:
-            counts[k] += np.bincount(c, minlength=CELLS)
+    members = [np.flatnonzero(of == language) for language in languages]
+    for k, own in enumerate(members):
+        for i in own:
+            counts[k][cells[i]] += times[i]
     logs = np.log(counts / counts.sum(axis=1, keepdims=True))
-    for k, cells in enumerate(samples):
-        usual = np.median([logs[k][c].mean() for c in cells if len(c)] or [0.0])
+    for k, own in enumerate(members):
+        usual = np.median([times[i] @ logs[k][cells[i]] / times[i].sum() for i in own if len(cells[i])] or [0.0])
         least.append((usual + logs[k].min()) / 2)
     return languages, logs, np.array(least)
 

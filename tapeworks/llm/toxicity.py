@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm.common import text_of, utf8
 
-#: Labelled documents of each class the machine is fitted on, and the characters used of each.
+#: Labelled documents of each class the machine is fitted on.
 FIT_DOCUMENTS = 1500
-FIT_CHARS = 8000
 LANDMARKS = 300
 ROUNDS = 5
 GAP_COST = 0.5
@@ -102,16 +101,22 @@ def text_scores(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.
     return np.where(np.diff(first) > 0, best, -2.0)
 
 
+def distinct_words(texts: pa.Array) -> pa.Array:
+    """The different words of each text, in order."""
+    data, begins, first = letters(*utf8(texts))
+    ends, raw = np.append(begins, len(data)), data.tobytes()
+    words = [raw[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return pa.array([sorted(set(words[a:b])) for a, b in zip(first[:-1], first[1:], strict=True)], pa.list_(pa.binary()))
+
+
 class Words:
-    """Distinct words of the labelled texts with their sparse kernel features."""
+    """Distinct words of the labelled texts, given as lists of words, with their sparse kernel features."""
 
     def __init__(self, texts: pa.Array):
-        data, begins, first = letters(*utf8(texts))
-        ends = np.append(begins, len(data))
-        raw = data.tobytes()
-        names = [raw[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        self.names, of = np.unique(np.array(names, object), return_inverse=True) if names else (np.array([], object), np.zeros(0, int))
-        self.in_text = [np.unique(of[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+        ends = np.append(0, np.cumsum(texts.value_lengths().to_numpy()))
+        names = np.array([*texts.flatten().to_pylist(), None], object)[:-1]
+        self.names, of = np.unique(names, return_inverse=True) if len(names) else (names, np.zeros(0, int))
+        self.in_text = [of[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
         self.data = np.frombuffer(b"".join(self.names), np.uint8)
         self.begins = np.append(0, np.cumsum([len(n) for n in self.names]))[:-1].astype(np.int64)
         self.norms = lengths_norm(np.array([len(n) for n in self.names]))
@@ -149,7 +154,10 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """A cell table and the slope and offset that turn a text's largest decision into a probability."""
+    """A cell table and the slope and offset that turn a text's largest decision into a probability.
+
+    ``texts`` holds the different words of each labelled text.
+    """
     words, toxic = Words(texts), np.flatnonzero(labels == 1)
     clean = np.flatnonzero(labels == 0)
     n = len(words.names)
@@ -180,7 +188,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, float, float]:
         w = _svm(x, y, share)
         table = words.table(landmarks, root @ w[:-1])
     # a logistic curve through the largest decisions of labelled texts
-    best, y = text_scores(*utf8(texts), table), labels.astype(float)
+    value, y = word_scores(words.data, words.begins, table), labels.astype(float)
+    best = np.array([value[own].max() if len(own) else -2.0 for own in words.in_text])
     x, w = np.column_stack([best, np.ones(len(best))]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -203,12 +212,18 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
     order = [F.xxhash64("id"), F.col("id")]
     chosen = known.where("label = 1").orderBy(*order).limit(FIT_DOCUMENTS).unionByName(known.where("label = 0").orderBy(*order).limit(FIT_DOCUMENTS))
-    sample = (texts.select("id", F.substring("text", 1, FIT_CHARS).alias("text")).join(F.broadcast(chosen), "id")
-              .orderBy("id", "text").select("text", "label").toArrow())
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.select(["id", "label"]).columns, distinct_words(batch.column("text"))], ["id", "label", "words"])
+
+    # of each whole text only its different words travel
+    sample = (texts.join(F.broadcast(chosen), "id").mapInArrow(words_of, f"id {kind}, label int, words array<binary>")
+              .orderBy("id", "words").select("words", "label").toArrow())
     given = np.asarray(sample.column("label").to_numpy())
     if len(set(given.tolist())) < 2:
         return texts.select(F.col("id").alias(id_col), F.lit(float(given[0]) if len(given) else 0.5).alias("score"))
-    model = documents.sparkSession.sparkContext.broadcast(fit(sample.column("text").cast(pa.string()), given))
+    model = documents.sparkSession.sparkContext.broadcast(fit(sample.column("words").combine_chunks(), given))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, slope, offset = model.value

@@ -52,7 +52,7 @@ def test_toxicity_finds_insults_with_gaps_and_inserted_letters():
             words[rng.randrange(40)] = insults[i // 4 % 2]
         texts.append(" ".join(words))
         labels.append(int(i % 4 == 0))
-    table, slope, offset = toxicity.fit(pa.array(texts[:300]), np.array(labels[:300]))
+    table, slope, offset = toxicity.fit(toxicity.distinct_words(pa.array(texts[:300])), np.array(labels[:300]))
     score = lambda t: 1 / (1 + np.exp(-(slope * toxicity.text_scores(*utf8(pa.array(t)), table) + offset)))
     assert ((score(texts[300:]) >= 0.3) == np.array(labels[300:])).mean() > 0.97
     clean = prose(rng, 30)
