@@ -37,6 +37,8 @@ SIGNATURE_WORDS = 8
 BITMAP_WORDS = 1 << 20
 #: Signatures compared with all others of their tile at once.
 BLOCK = 512
+#: Sets of a tile that one task compares; larger tiles are cut into parts of this size, met two by two.
+TOGETHER = 4096
 
 
 def most_different(sizes: int, percent: int) -> int:
@@ -221,8 +223,20 @@ def _compare_tiles(percent: int):
     return run
 
 
+def _cut_tiles(tiles: DataFrame, together: int) -> DataFrame:
+    """``tiles`` with large ones cut up, so that any two sets of a tile still meet in one of its pieces.
+
+    The sets of a large tile are dealt to parts; each piece holds two of the parts.
+    """
+    members = tiles.groupBy("tile").agg(F.ceil(F.count("*") / together).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("own")) | (F.col("parts") == 1))
+    return (tiles.join(members, "tile").withColumn("own", own).withColumn("other", F.explode(others))
+            .withColumn("tile", F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other"))).drop("parts", "own", "other"))
+
+
 def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-                       words: int = 5, percent: int = 80) -> DataFrame:
+                       words: int = 5, percent: int = 80, together: int = TOGETHER) -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their ``words``-word shingles.
 
     Two documents link when their shingle sets have ``percent`` % or more of their
@@ -254,21 +268,21 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     links = roots = None
     rows = open_tiles.count()
     while rows:
-        pivot = F.max_by(F.struct("id", "component"), F.struct("ties", F.xxhash64("id"))).over(tile)
-        stars = stored(open_tiles.withColumn("pivot", pivot).where("id != pivot.id"))
+        pivots = open_tiles.groupBy("tile").agg(F.max_by(F.struct("id", "component"), F.struct("ties", F.xxhash64("id"))).alias("pivot"))
+        stars = stored(open_tiles.join(pivots, "tile").where("id != pivot.id"))
         pairs = stars.where("component != pivot.component").select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
         found = _verified(pairs, classes, texts, words, percent)
         links = stored(found if links is None else links.unionByName(found))
         roots = connected_components(links, "a", "b")
         labelled = stars.select("tile", "id", "ties").join(roots.withColumnsRenamed({"node": "id"}), "id", "left")
-        left = (labelled.select("tile", "id", "ties", F.coalesce("root", "id").alias("component"))
-                .withColumn("apart", F.min("component").over(tile) != F.max("component").over(tile)).where("apart").drop("apart"))
-        open_tiles = stored(left)
+        labelled = labelled.select("tile", "id", "ties", F.coalesce("root", "id").alias("component"))
+        apart = labelled.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+        open_tiles = stored(labelled.join(apart.select("tile"), "tile"))
         before, rows = rows, open_tiles.count()
         if rows * 2 > before or rows < 100_000:
             break
     if rows:
-        signed = open_tiles.join(classes.select("id", "n_shingles", "signature"), "id")
+        signed = _cut_tiles(open_tiles, together).join(classes.select("id", "n_shingles", "signature"), "id")
         pairs = (signed.select("tile", "id", "component", "n_shingles", "signature").repartition("tile").sortWithinPartitions("tile")
                  .mapInArrow(_compare_tiles(percent), f"a {kind}, b {kind}").distinct())
         links = stored(links.unionByName(_verified(pairs, classes, texts, words, percent)))

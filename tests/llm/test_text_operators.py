@@ -50,8 +50,8 @@ def test_exact_duplicates_match_brute_force(spark, moduli):
         assert r.text_sha256 == hashlib.sha256(same[r.doc_id].encode()).hexdigest()
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_jaccard_components_match_brute_force(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "together"), [(3, 90, 4096), (5, 80, 4096), (5, 80, 3), (1, 50, 7)])
+def test_jaccard_components_match_brute_force(spark, words, percent, together):
     texts = odd_texts()
     sets = [shingles(t, words) for t in texts]
     root = list(range(len(texts)))
@@ -60,7 +60,7 @@ def test_jaccard_components_match_brute_force(spark, words, percent):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= percent * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
-    found = jaccard_join.jaccard_components(documents(spark, texts), words=words, percent=percent).collect()
+    found = jaccard_join.jaccard_components(documents(spark, texts), words=words, percent=percent, together=together).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
