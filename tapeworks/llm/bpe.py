@@ -32,8 +32,6 @@ WINDOW = 32
 #: Distinct words a worker remembers.
 REMEMBERED = 150_000
 
-_WORD = re.compile(NOT_SPACE + "+")
-
 
 def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -46,23 +44,30 @@ class TreeEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.names = np.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())], object)
         added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        words = [_WORD.findall(t) for t in texts]
-        new = list({w for text in words for w in text if w not in self.known})
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, given in UTF-8."""
+        words = [t.split() for t in texts]  # at ASCII white space only, as these are bytes
+        distinct = set().union(*words)
+        new = list(distinct.difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({w for text in words for w in text})
+            self.known, new = {}, list(distinct)
         for first in range(0, len(new), 20_000):
             part = new[first : first + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
-        known = self.known
-        return [b"".join([known[w] for w in text]) for text in words]
+        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+
+    def decode_all(self, texts: list[bytes]) -> list[str]:
+        """The text of each row of ids, special tokens included."""
+        ids = [np.frombuffer(t, "<u4") for t in texts]
+        if self.tokenizer.decoder is None:  # the tokens themselves, with spaces between
+            return [" ".join(self.names[i].tolist()) for i in ids]
+        return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
 
     def pieces(self, word: str) -> list[tuple[bool, str]]:
         """The word as the vocabulary's own split leaves it: (is an added token, text in its byte alphabet)."""
@@ -139,7 +144,7 @@ def _encode_short(path: str):
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                ids = encoder(path).encode_all(part.column("text").to_pylist())
+                ids = encoder(path).encode_all(part.column("text").cast(pa.binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return run
@@ -175,7 +180,7 @@ def _encode_leaves(path: str):
             own, ids, ends = encoder(path), [], []
             for leaf, text in zip(batch.column("leaf").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 if leaf == -2:
-                    found, until = np.frombuffer(own.encode_all([text])[0], "<u4"), []
+                    found, until = np.frombuffer(own.encode_all([text.encode()])[0], "<u4"), []
                 elif leaf == -1:
                     found, until = [own.tokenizer.token_to_id(text)], []
                 else:
@@ -229,12 +234,10 @@ def decode(encoded: DataFrame, path: str, id_col: str = "doc_id") -> DataFrame:
     """Adds ``decoded``: the text of ``ids``, special tokens included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(path).tokenizer
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                ids = [np.frombuffer(x, "<u4").tolist() for x in part.column("ids").to_pylist()]
-                texts = tokenizer.decode_batch(ids, skip_special_tokens=False)
+                texts = encoder(path).decode_all(part.column("ids").to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema.fields)
