@@ -47,11 +47,11 @@ def table_path(warehouse: str, name: str) -> str:
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A warehouse table, or an empty frame of its schema before the first write."""
-    from tapeworks.sources.lake import _exists
+    from tapeworks.sources.lake import path_exists
 
     path = table_path(warehouse, name)
     schema = _SCHEMAS[name]
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     return df.select(*schema.fieldNames())

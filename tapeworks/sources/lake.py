@@ -20,7 +20,7 @@ from tapeworks.functions import date_string
 from tapeworks.session import hadoop_path, materialize
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     filesystem, found = hadoop_path(spark, path)
     return filesystem.exists(found)
 
@@ -64,7 +64,7 @@ def export_increment(df: DataFrame, path: str, run_date: str, keys: list[str]) -
     rows = _as_export(df)
     schema = export_schema(df)
     part = f"{path}/run_date={run_date}"
-    if _exists(spark, part):
+    if path_exists(spark, part):
         present = read_export(spark, path, schema).where(F.col("run_date") == run_date).select(*keys)
         rows = rows.join(present, keys, "left_anti")
     rows = materialize(rows.dropDuplicates(keys))

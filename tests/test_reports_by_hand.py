@@ -7,7 +7,7 @@ import pytest
 from tapeworks.functions import file_name_date
 from tapeworks.operators import measures as M
 from tapeworks.schemas import BAR_RECORDS, FACT_DAILY_PRICE
-from tapeworks.sources.lake import _exists
+from tapeworks.sources.lake import path_exists
 from tapeworks.streaming.latest_close import stream_latest_close
 
 THU, FRI, SAT, MON = (dt.date(2024, 3, d) for d in (7, 8, 9, 11))
@@ -63,4 +63,4 @@ def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
 
 def test_an_unknown_file_system_is_an_error_not_a_missing_table(spark):
     with pytest.raises(Exception, match="(?i)no filesystem for scheme|UnsupportedFileSystem"):
-        _exists(spark, "nosuchscheme://bucket/table")
+        path_exists(spark, "nosuchscheme://bucket/table")
