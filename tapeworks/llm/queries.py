@@ -59,10 +59,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, from its text, its source and the web pages that show it.
 
-    The address of a page in ``pages`` ends in the number of the document it shows; of
-    several such pages the first counts.
+    The address of a page in ``pages`` ends in the number of the document it shows, maybe
+    with an extension, a slash, a query or a fragment; of several such pages the first counts.
     """
-    shown = F.regexp_extract("url", r"/(\d{1,18})(?:\.\w+)?(?:[?#].*)?$", 1)
+    shown = F.regexp_extract("url", r"/(\d{1,18})(?:\.\w+)?/?(?:[?#].*)?$", 1)
     pages = (read_table(spark, root, "pages").select(shown.alias("shown"), "page_id", "url", F.regexp_extract("html", "(?is)<html[^>]*>", 0).alias("markup"))
              .where("shown != ''").groupBy(F.col("shown").cast("long").alias("page_of"))
              .agg(F.min(F.struct("page_id", "url", "markup")).alias("page")))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapeworks.llm import chat, language_id, neighbours, quality, toxicity
+from tapeworks.llm import chat, language_id, neighbours, quality, queries, toxicity
 from tapeworks.llm.common import utf8
 
 SYLLABLES = ["ba", "lo", "ri", "ne", "tu", "ka", "mi", "so", "de", "va"]
@@ -85,6 +85,17 @@ def test_languages_and_rejection(spark):
     assert found[93].language == "n"
 
 
+def test_pages_are_found_by_every_form_of_address(spark, tmp_path):
+    ends = ["", "/", ".html", "#top", "?utm_source=feed", "?page=2&ref=x", "/?page=2", "/#top", ".html?page=2"]
+    documents = [(i, "sch ung ein ber", "de", "a.example.org") for i in range(len(ends) + 1)]  # made up, like the pages
+    pages = [(i, f"http{'s' * (i % 2)}://a.example.org/en/{i}{end}", '<html lang="de">') for i, end in enumerate(ends)]
+    pages.append((99, f"https://a.example.org/en/{len(ends)}/about", '<html lang="de">'))
+    spark.createDataFrame(documents, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.doc_id: r.declared for r in queries.document_languages(spark, str(tmp_path)).collect()}
+    assert found == {i: "de" for i in range(len(ends))} | {len(ends): None}
+
+
 def test_neighbours_are_near_and_exactly_scored(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
