@@ -74,8 +74,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How many tokens each document has under a public vocabulary read as a unigram model."""
-    return token_counts_.count_tokens(read_table(spark, root, "documents"), token_counts_.vocabulary_file())
+    """How many tokens each document has under a unigram model.
+
+    Its pieces are those of a public BPE vocabulary, their probabilities those in the documents.
+    """
+    documents, path = read_table(spark, root, "documents"), token_counts_.vocabulary_file()
+    return token_counts_.count_tokens(documents, path, scores=token_counts_.piece_scores(documents, path))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

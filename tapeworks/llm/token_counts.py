@@ -4,20 +4,26 @@ An Aho-Corasick automaton finds every vocabulary piece in a text.  Dynamic
 programming then carries, for each position, the best score of a segmentation up
 to there and how many pieces it has.  On equal scores the segmentation whose last
 piece begins first wins, as in the tokenizers library.
+
+A BPE model file gives its pieces ranks, which are no log-probabilities.  Those of a
+unigram model are estimated from how often the BPE model uses each piece in a corpus.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tapeworks.llm.common import text_of
 
@@ -38,6 +44,20 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
 
 
+def marked(text: str) -> str:
+    """The text with spaces as marks at the begin of words, one of which is put before it."""
+    return SPACE_MARK + text.replace(" ", SPACE_MARK)
+
+
+def read_bpe_model(path: str) -> tuple[SentencePieceProcessor, np.ndarray]:
+    """The model in ``path`` for marked texts, and which of its pieces are text, not bytes or controls."""
+    with open(path, "rb") as file:
+        proto = ModelProto.FromString(file.read())
+    proto.normalizer_spec.add_dummy_prefix = False
+    ordinary = (ModelProto.SentencePiece.NORMAL, ModelProto.SentencePiece.USER_DEFINED)
+    return SentencePieceProcessor(model_proto=proto.SerializeToString()), np.array([p.type in ordinary for p in proto.pieces])
+
+
 class PieceCounter:
     """Counts the pieces of the best segmentation under ``vocabulary``.
 
@@ -89,7 +109,7 @@ class PieceCounter:
         if not text:
             return 0
         known, total = self.known, 0
-        for stretch in self.stretch.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)):
+        for stretch in self.stretch.findall(marked(text)):
             pieces = known.get(stretch)
             if pieces is None:
                 if len(known) >= REMEMBERED:
@@ -101,22 +121,69 @@ class PieceCounter:
         return total
 
 
-@cache
-def counter(path: str) -> PieceCounter:
-    """One per worker process."""
-    return PieceCounter(read_vocabulary(path))
+@lru_cache(maxsize=2)
+def counter(path: str, scores: bytes = b"") -> PieceCounter:
+    """Kept by each worker process, with the scores in the file or others in their place."""
+    vocabulary = read_vocabulary(path)
+    if scores:
+        vocabulary = [(piece, score) for (piece, _), score in zip(vocabulary, np.frombuffer(scores).tolist(), strict=True)]
+    return PieceCounter(vocabulary)
+
+
+def _piece_uses(path: str):
+    """How often the model in ``path`` uses each ordinary piece, by task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, ordinary = read_bpe_model(path)
+        stretch = counter(path).stretch
+        uses = np.zeros(len(ordinary))
+        waiting: Counter[str] = Counter()
+
+        def add() -> None:
+            found = model.encode(list(waiting))
+            times = np.repeat(list(waiting.values()), [len(ids) for ids in found])
+            uses[:] += np.bincount(np.array([i for ids in found for i in ids], np.int64), times, len(uses))
+            waiting.clear()
+
+        for batch in batches:
+            for text in batch.column("text"):
+                if text := text.as_py():
+                    waiting.update(stretch.findall(marked(text)))
+                if len(waiting) > REMEMBERED:
+                    add()
+        if waiting:
+            add()
+        used = np.flatnonzero(uses * ordinary)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used].astype(np.int64))], ["piece", "n"])
+
+    return run
+
+
+def piece_scores(documents: DataFrame, path: str, text_col: str = "text") -> np.ndarray:
+    """The log-probability of each piece in ``path``, by id, from its uses in all ``documents``.
+
+    Every piece counts as used once more, so that those the corpus lacks stay possible.
+    """
+    uses = (documents.select(text_of(text_col).alias("text")).mapInArrow(_piece_uses(path), "piece long, n long")
+            .groupBy("piece").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.ones(len(read_vocabulary(path)))
+    counts[uses["piece"]] += uses["n"]
+    return np.log(counts / counts.sum())
 
 
-def count_tokens(documents: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def count_tokens(documents: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", *,
+                 scores: np.ndarray | None = None) -> DataFrame:
     """``n_tokens`` of every whole text under the unigram vocabulary in ``path``.
 
-    Spaces become marks at the begin of words, one of which is put before the text.
-    Null and empty texts have no tokens.
+    ``scores`` are the log-probabilities of its pieces by id, those in the file if not
+    given.  Spaces become marks at the begin of words, one of which is put before the
+    text.  Null and empty texts have no tokens.
     """
     texts = documents.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    given = documents.sparkSession.sparkContext.broadcast(b"" if scores is None else scores.tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = counter(path)
+        own = counter(path, given.value)
         for batch in batches:
             counts = [own.count(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64())], ["id", "n_tokens"])

@@ -8,9 +8,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from tapeworks.llm import bpe, exact_dedup, jaccard_join, mixing, token_counts
+from tapeworks.llm import bpe, exact_dedup, jaccard_join, mixing, queries, token_counts
 
 SCHEMA = "doc_id long, text string, source string, keep_id string, id string"
 WORDS = "a b c d e f g h i j k l m n o p q r s t u v w x y z".split()
@@ -100,6 +101,21 @@ def test_token_counts_equal_the_library_even_on_ties(spark):
         assert own.segment(text) == len(tied.encode(text).ids), text
 
 
+def test_token_counts_use_the_probabilities_of_the_corpus(spark, tmp_path):
+    path, rng = token_counts.vocabulary_file(), random.Random(6)
+    words = "the international understanding of neighbouring documents, however: unbelievable tokenization\nwas 中 é 123".split(" ")
+    texts = [" ".join(rng.choices(words, k=50)) for _ in range(40)] + [None, "", "two  spaces"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    model = SentencePieceProcessor(model_file=path)
+    counts = np.ones(model.get_piece_size())
+    for ids in model.encode([t for t in texts if t]):
+        np.add.at(counts, [i for i in ids if not model.is_byte(i)], 1)
+    pieces = [p for p, _ in token_counts.read_vocabulary(path)]
+    library = Tokenizer(models.Unigram(list(zip(pieces, np.log(counts / counts.sum()).tolist(), strict=True)), unk_id=0, byte_fallback=True))
+    found = {r.doc_id: r.n_tokens for r in queries.token_counts(spark, str(tmp_path)).collect()}
+    assert found == {i: len(library.encode("▁" + t.replace(" ", "▁")).ids) if t else 0 for i, t in enumerate(texts)}
+
+
 def test_mix_meets_targets_and_caps(spark):
     rng = random.Random(3)
     texts = [" ".join(["w"] * rng.choice([0, 1, 3, 10, 40, 200])) for _ in range(900)] + [None]
