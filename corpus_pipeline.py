@@ -29,8 +29,8 @@ def identify_language(spark: SparkSession, documents: DataFrame, root: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of those with the same text."""
-    return _only(documents, exact_dedup.exact_duplicates(documents).where("kept"))
+    """Keeps the document with the smallest id of those with the same text, and one row of it."""
+    return _only(documents, exact_dedup.exact_duplicates(documents).where("kept")).dropDuplicates(["doc_id"])
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

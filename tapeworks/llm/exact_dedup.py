@@ -88,7 +88,7 @@ def fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Per document ``id, n_bytes, h0, h1, text_sha256`` of its normalised text.
 
     Documents longer than a chunk are cut and their chunks dealt to all tasks;
-    folding needs only a few numbers per chunk.
+    folding needs only a few numbers per chunk.  A repeated row has a row for each repeat.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     huge = F.length(text_of("text")) > chunk_chars
@@ -102,9 +102,10 @@ def fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
              .repartition("id", "pos")
              .mapInArrow(_hash_chunks(moduli), f"id {id_type}, text_sha256 string, pos int, {_HASHED}"))
     folded = (parts.groupBy("id", "text_sha256")
-              .agg(F.sum("n_bytes").alias("n_bytes"), F.sort_array(F.collect_list(F.struct("pos", "h0", "s0", "h1", "s1"))).alias("parts"))
-              .select("id", "text_sha256", "n_bytes",
-                      *[_fold(k, m).alias(f"h{k}") for k, m in enumerate(moduli)]))
+              .agg(F.count_if(F.col("pos") == 0).cast("int").alias("rows"),
+                   F.sort_array(F.collect_set(F.struct("pos", "n_bytes", "h0", "s0", "h1", "s1"))).alias("parts"))
+              .select("id", "text_sha256", F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + part["n_bytes"]).alias("n_bytes"),
+                      *[_fold(k, m).alias(f"h{k}") for k, m in enumerate(moduli)], F.explode(F.sequence(F.lit(1), "rows"))))
     columns = ["id", "n_bytes", "h0", "h1", "text_sha256"]
     return short.select(columns).unionByName(folded.select(columns))
 
@@ -120,8 +121,8 @@ def _unequal(texts: DataFrame, chunk_chars: int) -> DataFrame:
     others = chunked.where("id != first").withColumn("lane", F.expr("pmod(xxhash64(id), lanes)").cast("int"))
     firsts = (chunked.where("id = first")
               .select("first", "pos", F.col("chunk").alias("expected"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")))
-    return (others.join(firsts, ["first", "lane", "pos"], "left")
-            .where("expected IS NULL OR chunk != expected").select("id").distinct())
+    return (others.withColumnRenamed("chunk", "expected").join(firsts, ["first", "lane", "pos", "expected"], "left_anti")
+            .select("id").distinct())
 
 
 def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -129,14 +130,15 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """Group documents whose normalised texts are identical.
 
     Returns one row per document: its id, ``keep_id`` (the smallest id of its
-    group), ``group_size``, ``kept`` and ``text_sha256``.  All empty and null texts
+    group), ``group_size``, ``kept`` and ``text_sha256``.  Rows repeated with their id
+    count as copies too; one row of each group is kept.  All empty and null texts
     form one group.  Texts are compared after each run of ASCII white space is
     made one space.  Groups of any size are split over tasks.
     """
     prints = stored(fingerprints(documents, id_col, text_col, chunk_chars=chunk_chars, moduli=moduli))
     key = ["n_bytes", "h0", "h1"]
     groups = prints.groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    members = prints.select("id", *key).join(groups, key).select("id", "first", "copies")
+    members = prints.select("id", *key).join(groups, key).select("id", "first", "copies").distinct()
     texts = stored(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                    .join(members, "id").select("id", "first", "copies", normalised("text").alias("text")))
     settled = texts.select("id", "first")
@@ -148,11 +150,11 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         texts = stored(again.join(firsts, "first").select("id", F.col("next").alias("first"), "copies", "text"))
         settled = settled.join(rest, "id", "left_anti").unionByName(texts.select("id", "first"))
         rest = stored(_unequal(texts, chunk_chars))
-    settled = settled.distinct()
     sizes = settled.groupBy("first").agg(F.count("*").alias("group_size"))
-    found = settled.join(sizes, "first")
+    found = settled.distinct().join(sizes, "first")
     keep = F.coalesce("first", "id")
-    return (prints.join(found, "id", "left")
+    repeats = prints.groupBy("id", "text_sha256").agg(F.count("*").alias("rows"))
+    return (repeats.join(found, "id", "left").withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
             .select(F.col("id").alias(id_col), keep.alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (F.col("id") == keep).alias("kept"), "text_sha256"))
+                    ((F.col("id") == keep) & (F.col("repeat") == 1)).alias("kept"), "text_sha256"))

@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from tapeworks.llm import bpe, exact_dedup, jaccard_join, mixing, queries, token_counts
 
 SCHEMA = "doc_id long, text string, source string, keep_id string, id string"
@@ -51,6 +52,23 @@ def test_exact_duplicates_match_brute_force(spark, moduli):
         assert r.text_sha256 == hashlib.sha256(same[r.doc_id].encode()).hexdigest()
 
 
+@pytest.mark.parametrize("moduli", [exact_dedup.MODULI, (3, 5)])
+def test_repeated_rows_count_as_copies(spark, moduli):
+    once = documents(spark, ["alone", "same", "same", "other", "long " * 300, "long " * 300, "last"])
+    repeated = once.unionByName(once.where("doc_id IN (1, 2, 3, 4)")).unionByName(once.where("doc_id IN (1, 4)"))
+    found = exact_dedup.exact_duplicates(repeated, chunk_chars=700, moduli=moduli).collect()
+    groups = {0: (0, 1), 1: (1, 5), 2: (1, 5), 3: (3, 2), 4: (4, 4), 5: (4, 4), 6: (6, 1)}
+    assert sorted(r.doc_id for r in found) == [0, 1, 1, 1, 2, 2, 3, 3, 4, 4, 4, 5, 6]
+    assert all((r.keep_id, r.group_size) == groups[r.doc_id] for r in found)
+    assert sorted(r.doc_id for r in found if r.kept) == [0, 1, 3, 4, 6]
+
+
+def test_pipeline_keeps_one_row_of_repeated_ones(spark):
+    once = documents(spark, ["alone", "same", "same", "other"])
+    kept = corpus_pipeline.drop_exact_copies(spark, once.unionByName(once), "")
+    assert sorted(kept.collect()) == sorted(once.where("doc_id != 2").collect())
+
+
 @pytest.mark.parametrize(("words", "percent", "together"), [(3, 90, 4096), (5, 80, 4096), (5, 80, 3), (1, 50, 7)])
 def test_jaccard_components_match_brute_force(spark, words, percent, together):
     texts = odd_texts()
