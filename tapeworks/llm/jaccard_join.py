@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.common import mix, shingle_sets, stored, text_of, utf8
@@ -223,6 +223,15 @@ def _compare_tiles(percent: int):
     return run
 
 
+def _shared_tiles(tiles: DataFrame) -> DataFrame:
+    """The rows of ``tiles`` (tile, id) whose tile has more than one.
+
+    They are counted in part before the shuffle, so no task gets all ids of a large tile.
+    """
+    counts = tiles.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")
+    return tiles.join(counts, "tile", "left_semi")
+
+
 def _cut_tiles(tiles: DataFrame, together: int) -> DataFrame:
     """``tiles`` with large ones cut up, so that any two sets of a tile still meet in one of its pieces.
 
@@ -258,9 +267,8 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     key = ["n_shingles", "set_hash", "signature"]
     sets_of = sketches.where("n_shingles > 0").groupBy(*key)
     classes = stored(sets_of.agg(F.min("id").alias("id")))
-    tile = Window.partitionBy("tile")
-    shared = stored(sets_of.agg(F.min(F.struct("id", "tiles")).alias("first")).select("first.id", F.explode("first.tiles").alias("tile"))
-                    .withColumn("members", F.count("*").over(tile)).where("members > 1").select("tile", "id"))
+    firsts = sets_of.agg(F.min(F.struct("id", "tiles")).alias("first"))
+    shared = stored(_shared_tiles(firsts.select(F.explode("first.tiles").alias("tile"), "first.id")))
 
     # similar sets star-wise: each member with the one that shares most tiles with others
     ties = shared.groupBy("id").agg(F.count("*").alias("ties"))

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
@@ -83,6 +84,13 @@ def test_jaccard_components_match_brute_force(spark, words, percent, together):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_a_large_tile_is_spread_over_tasks(spark):
+    tiles = spark.range(0, 40_000, 1, 8).select(F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(-1).alias("tile"), "id")
+    found = jaccard_join._shared_tiles(tiles).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found["id"]) == [i for i in range(40_000) if i % 4] and set(found["tile"]) == {-1}
+    assert found.groupby("task").size().max() < 15_000
+
+
 def test_signatures_never_differ_by_more_than_the_sets():
     rng = np.random.default_rng(1)
     for size in (1, 50, 3000):
