@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, exact_dedup, jaccard_join, language_id, mixing, neighbours, quality, toxicity
+from tapeworks.llm import bpe, exact_dedup, grid_join, jaccard_join, language_id, lexical_search, mixing, neighbours, quality, toxicity
 from tapeworks.llm import token_counts as token_counts_
 from tapeworks.llm.common import fold
 from tapeworks.sources.tables import read_table
@@ -86,3 +86,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all others."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that share most with each item of the ``benchmark`` table."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of the same label with a cosine of 0.98 or more, linked step by step."""
+    return grid_join.near_vectors(read_table(spark, root, "embeddings"))
