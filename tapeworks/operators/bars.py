@@ -190,6 +190,29 @@ def duplicate_bar_report(records: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     )
 
 
+def intraday_resend_report(records: DataFrame, bar_files: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
+    """Per ticker and trade date: how often the bar was revised, and how far trades and volume moved.
+
+    The first record comes from the file fetched first, then by file name and position;
+    the winning one is the bar that the daily fact takes.  Both are found in one
+    aggregation.  ``revisions`` counts distinct sets of values beyond the first, so exact
+    copies are none.
+    """
+    arrival = keyed_bars(records, tz).join(bar_files.select("file_name", "fetched_at"), "file_name", "left")
+    first = F.min(F.struct(F.col("fetched_at").isNull(), "fetched_at", "file_name", "pos", "n32", "v")).alias("first")
+    moved = {"transactions": "n32", "volume": "v"}
+    change = {name: (F.col(f"w.{c}").cast(kind) - F.col(f"first.{c}").cast(kind)).alias(f"{name}_change")
+              for (name, c), kind in zip(moved.items(), ("bigint", "double"), strict=True)}
+    return (
+        arrival.groupBy("ticker", "trade_date")
+        .agg(F.count(F.lit(1)).alias("records"),
+             (F.count_distinct(F.struct("v", "vw", "o", "c", "h", "l", "n32")) - 1).alias("revisions"), first, _winner("sec"))
+        .select("ticker", "trade_date", "records", "revisions",
+                *[column for name, c in moved.items()
+                  for column in (F.col(f"first.{c}").alias(f"first_{name}"), F.col(f"w.{c}").alias(f"final_{name}"), change[name])])
+    )
+
+
 def late_bar_report(records: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Records delivered in a file for a later day than their own trade date."""
     return (

@@ -7,10 +7,10 @@ first flatten the envelopes and then keep one winning record per ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions import normalize_code, parse_iso_timestamp
+from tapeworks.functions import file_name_date, normalize_code, parse_iso_timestamp
 from tapeworks.schemas import TICKER_COLUMNS
 
 
@@ -40,6 +40,23 @@ def listed_tickers(listing_files: DataFrame) -> DataFrame:
     )
 
 
+# Fields of a ticker record that are neither its key nor its update time.
+_PAYLOAD = [c for c in TICKER_COLUMNS if c not in ("ticker", "last_updated_utc")]
+
+
+def _newest_record() -> F.Column:
+    """Struct whose maximum is the winning record of a ticker."""
+    return F.max(
+        F.struct(
+            parse_iso_timestamp("last_updated_utc").alias("updated"),
+            F.col("fetched_at"),
+            F.col("file_name"),
+            F.col("idx"),
+            *[F.col(c) for c in _PAYLOAD],
+        )
+    ).alias("w")
+
+
 def dedupe_tickers(records: DataFrame) -> DataFrame:
     """One record per non-null ticker, the most recently updated one winning.
 
@@ -49,36 +66,79 @@ def dedupe_tickers(records: DataFrame) -> DataFrame:
     a struct, an aggregate Spark combines map-side, so a ticker that recurs in
     every listing is reduced before the shuffle.
     """
-    payload = [c for c in TICKER_COLUMNS if c not in ("ticker", "last_updated_utc")]
-    best = F.max(
-        F.struct(
-            parse_iso_timestamp("last_updated_utc").alias("updated"),
-            F.col("fetched_at"),
-            F.col("file_name"),
-            F.col("idx"),
-            *[F.col(c) for c in payload],
-        )
-    ).alias("w")
     return (
         records.where(F.col("ticker").isNotNull())
         .groupBy("ticker")
-        .agg(best)
+        .agg(_newest_record())
         .select(
             "ticker",
-            *[F.col(f"w.{c}").alias(c) for c in payload],
+            *[F.col(f"w.{c}").alias(c) for c in _PAYLOAD],
             F.col("w.updated").alias("last_updated_utc"),
         )
     )
 
 
+def _records_by_listing(listing_files: DataFrame) -> DataFrame:
+    """The winning record of each ticker on each listing date (``ticker, listing_date, w``)."""
+    return (
+        flatten_listings(listing_files)
+        .withColumn("listing_date", file_name_date("file_name"))
+        .where(F.col("ticker").isNotNull() & F.col("listing_date").isNotNull())
+        .groupBy("ticker", "listing_date")
+        .agg(_newest_record())
+    )
+
+
+def dim_ticker_history(listing_files: DataFrame) -> DataFrame:
+    """Ticker dimension with history: one row per run of listings with the same market and type.
+
+    Codes are compared trimmed and in lower case, null as a value of its own.  Listings
+    that leave a ticker out end nothing.  ``valid_to`` is the start of the next version,
+    null for the newest.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("listing_date")
+
+    def code(name: str) -> F.Column:
+        return F.regexp_replace(normalize_code(f"w.{name}"), r"^\s+|\s+$", "").alias(name)
+
+    listed = _records_by_listing(listing_files).select("ticker", "listing_date", F.struct(code("market"), code("type")).alias("codes"))
+    starts = listed.withColumn("before", F.lag("codes").over(by_date)).where(~F.col("codes").eqNullSafe(F.col("before")))
+    return starts.select("ticker", "codes.market", "codes.type", F.col("listing_date").alias("valid_from"),
+                         F.lead("listing_date").over(by_date).alias("valid_to"))
+
+
+def ticker_universe_history(listing_files: DataFrame, **universe) -> DataFrame:
+    """Whether each ticker is in the universe as of each listing date (``listing_date, ticker, member``).
+
+    A date knows only the files up to it, and a ticker they leave out keeps its last
+    record.  The winner up to a date is a running maximum, and each state is repeated
+    for the listings until the next one, so tickers never meet all files.
+    ``universe`` is passed to ``filter_universe``.
+    """
+    dates = listing_files.select(file_name_date("file_name").alias("listing_date")).where("listing_date IS NOT NULL").distinct()
+    # a row per listing, numbered in one task
+    dates = dates.select("listing_date", F.row_number().over(Window.orderBy("listing_date")).alias("n"),
+                         F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("last"))
+    by_date = Window.partitionBy("ticker").orderBy("n")
+    states = (
+        _records_by_listing(listing_files).join(dates, "listing_date")
+        .select("ticker", "n", F.max("w").over(by_date).alias("w"),
+                F.coalesce(F.lead("n").over(by_date) - 1, F.col("last")).alias("until"))
+    )
+    member = F.coalesce(_in_universe("w.", **universe), F.lit(False))
+    return (states.select("ticker", member.alias("member"), F.explode(F.sequence("n", "until")).alias("n"))
+            .join(dates, "n").select("listing_date", "ticker", "member"))
+
+
+def _in_universe(prefix: str = "", exchange: str = "XNYS", market: str = "stocks", active: bool = True) -> F.Column:
+    return ((F.col(f"{prefix}primary_exchange") == exchange) & (F.col(f"{prefix}market") == market)
+            & (F.col(f"{prefix}active") == F.lit(active)))
+
+
 def filter_universe(tickers: DataFrame, exchange: str = "XNYS", market: str = "stocks",
                     active: bool = True) -> DataFrame:
     """Active stocks of one exchange; values compare exactly and a null fails."""
-    return tickers.where(
-        (F.col("primary_exchange") == exchange)
-        & (F.col("market") == market)
-        & (F.col("active") == F.lit(active))
-    )
+    return tickers.where(_in_universe("", exchange, market, active))
 
 
 def limit_universe(tickers: DataFrame, n: int = 50) -> DataFrame:

@@ -97,6 +97,51 @@ def _sum_rows(one_row_frames: DataFrame) -> DataFrame:
     return one_row_frames.agg(*[F.sum(c).cast("bigint").alias(c) for c in one_row_frames.columns])
 
 
+def fact_differences(loaded: DataFrame, expected: DataFrame) -> DataFrame:
+    """Keys ``(ticker, date)`` on which two fact tables differ, with the problem and the columns.
+
+    ``problem`` is 'missing' if only ``expected`` has the key, 'extra' if only ``loaded``
+    has it, else 'changed'; then ``changed_columns`` names the differing columns in table
+    order.  Values compare exactly, nulls equal.
+    """
+    values = [c for c in FACT_COLUMNS if c not in ("ticker", "date")]
+
+    def side(facts: DataFrame, name: str) -> DataFrame:
+        return facts.select("ticker", "date", F.struct(*values).alias(name))
+
+    changed = F.filter(F.array(*[F.when(~F.col(f"loaded.{c}").eqNullSafe(F.col(f"expected.{c}")), F.lit(c)) for c in values]),
+                       lambda name: name.isNotNull())
+    both = F.col("loaded").isNotNull() & F.col("expected").isNotNull()
+    return (
+        side(loaded, "loaded").join(side(expected, "expected"), ["ticker", "date"], "full_outer")
+        .select("ticker", "date",
+                F.when(F.col("loaded").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed").alias("problem"),
+                F.when(both, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+        .where((F.col("problem") != "changed") | (F.size("changed_columns") > 0))
+    )
+
+
+def monthly_activity_by_type(fact: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per month, market and security type: tickers, trading days, bars, volume and traded value.
+
+    Facts are first reduced to one row per ticker and month, which meets the ticker
+    dimension; the days of a month that saw a bar are bits of one number, so distinct
+    days need no rows of their own.  Sums are null when no fact has the values.
+    """
+    per_ticker = (
+        fact.join(dim_date.select("date", "year", "month", "day"), "date")
+        .groupBy("ticker", "year", "month")
+        .agg(F.count(F.lit(1)).alias("bars"), F.bit_or(F.expr("shiftleft(1L, day)")).alias("days"),
+             F.sum("volume").alias("volume"), F.sum(F.col("vwap") * F.col("volume")).alias("value"))
+    )
+    return (
+        per_ticker.join(dim_ticker.select("ticker", "market", "type"), "ticker")
+        .groupBy("year", "month", "market", "type")
+        .agg(F.count(F.lit(1)).alias("tickers"), F.bit_count(F.bit_or("days")).cast("bigint").alias("trading_days"),
+             F.sum("bars").alias("bars"), F.sum("volume").alias("total_volume"), F.sum("value").alias("traded_value"))
+    )
+
+
 INTEGRITY_COLUMNS = (
     "facts",
     "duplicate_fact_keys",

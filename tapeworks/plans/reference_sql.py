@@ -422,10 +422,9 @@ FROM trend"""
 
 
 
-def _filtered_fact(name: str, cutoff: str | None) -> str:
-    """CTE ``name``: the daily fact over files named before ``cutoff`` (all files when None)."""
-    file_date = "CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)"
-    keep = f"{file_date} < DATE '{cutoff}'" if cutoff else "true"
+def _filtered_fact(name: str, cutoff: str | None, bars: str = "true") -> str:
+    """CTE ``name``: the daily fact over files named before ``cutoff`` (all files when None) whose bars meet ``bars``."""
+    keep = f"{_FILE_DATE} < DATE '{cutoff}'" if cutoff else "true"
     return f"""
 {name}_listed AS (
     SELECT DISTINCT r.ticker AS ticker
@@ -435,7 +434,7 @@ def _filtered_fact(name: str, cutoff: str | None) -> str:
 {name}_bars AS (
     SELECT ticker, {_SEC} AS sec, {_NY_DATE} AS trade_date, {_N32} AS n32, v, vw, o, c, h, l
     FROM bar_records
-    WHERE ticker IS NOT NULL AND t IS NOT NULL AND {keep}
+    WHERE ticker IS NOT NULL AND t IS NOT NULL AND {keep} AND {bars}
 ),
 {name}_ranked AS (
     SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY sec DESC, {_BAR_ORDER}) AS rn
@@ -562,8 +561,106 @@ SELECT (SELECT count(*) FROM (""" + LOAD_WAREHOUSE_SQL + """)) AS facts,
        0 AS duplicate_fact_keys, 0 AS orphan_ticker_facts, 0 AS orphan_date_facts,
        0 AS duplicate_dim_tickers, 0 AS duplicate_dim_dates"""
 
+# Keys on which the two-run load and the full fact differ, and the columns that do.
+_FACT_VALUES = ("open", "close", "high", "low", "volume", "vwap", "transactions")
+RECONCILE_WAREHOUSE_SQL = "WITH loaded AS (" + LOAD_WAREHOUSE_SQL + "),\nexpected AS (" + BUILD_FACT_DAILY_PRICE_SQL + """),
+compared AS (
+    SELECT coalesce(a.ticker, b.ticker) AS ticker, coalesce(a.date, b.date) AS date,
+           CASE WHEN a.ticker IS NULL THEN 'missing' WHEN b.ticker IS NULL THEN 'extra' ELSE 'changed' END AS problem,
+           CASE WHEN a.ticker IS NULL OR b.ticker IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([""" + ", ".join(
+    f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _FACT_VALUES) + """], lambda x: x IS NOT NULL) END AS changed_columns
+    FROM loaded a FULL JOIN expected b ON a.ticker = b.ticker AND a.date = b.date
+)
+SELECT * FROM compared WHERE problem <> 'changed' OR len(changed_columns) > 0"""
+
+_LISTING_DAYS = "WITH" + _LISTING_RECORDS + f""",
+parsed AS (
+    SELECT *, r.ticker AS ticker, {_FILE_DATE} AS day, {_PARSED_UPDATE} AS updated
+    FROM listing_records WHERE r.ticker IS NOT NULL AND {_FILE_DATE} IS NOT NULL
+)"""
+
+# Versions: a row where the trimmed codes differ from those of the listing before.
+DIM_TICKER_HISTORY_SQL = _LISTING_DAYS + """,
+daily AS (
+    SELECT ticker, day, lower(regexp_replace(r.market, '^\\s+|\\s+$', '', 'g')) AS market,
+           lower(regexp_replace(r.type, '^\\s+|\\s+$', '', 'g')) AS type
+    FROM parsed
+    QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY updated DESC NULLS LAST, fetched_at DESC,
+                               file_name DESC, idx DESC) = 1
+),
+starts AS (
+    SELECT * FROM daily
+    WINDOW w AS (PARTITION BY ticker ORDER BY day)
+    QUALIFY row_number() OVER w = 1 OR market IS DISTINCT FROM lag(market) OVER w OR type IS DISTINCT FROM lag(type) OVER w
+)
+SELECT ticker, market, type, day AS valid_from, lead(day) OVER (PARTITION BY ticker ORDER BY day) AS valid_to FROM starts"""
+
+# Every listing date meets all records up to it.
+TICKER_UNIVERSE_HISTORY_SQL = _LISTING_DAYS + f""",
+days AS (SELECT DISTINCT {_FILE_DATE} AS listing_date FROM listing_files WHERE {_FILE_DATE} IS NOT NULL)
+SELECT listing_date, ticker,
+       coalesce(r.primary_exchange = 'XNYS' AND r.market = 'stocks' AND r.active, false) AS member
+FROM days JOIN parsed ON day <= listing_date
+QUALIFY row_number() OVER (PARTITION BY listing_date, ticker ORDER BY updated DESC NULLS LAST, fetched_at DESC,
+                           file_name DESC, idx DESC) = 1"""
+
+INTRADAY_RESEND_REPORT_SQL = "WITH" + _KEYED_BARS + """,
+arrived AS (SELECT k.*, f.fetched_at FROM keyed_bars k LEFT JOIN bar_files f USING (file_name)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at NULLS LAST, file_name, pos) AS arrival,
+           row_number() OVER (PARTITION BY ticker, trade_date ORDER BY sec DESC, """ + _BAR_ORDER + """) AS place
+    FROM arrived
+),
+ends AS (
+    SELECT ticker, trade_date, count(*) AS records, count(DISTINCT (v, vw, o, c, h, l, n32)) - 1 AS revisions,
+           max(n32) FILTER (WHERE arrival = 1) AS first_transactions, max(n32) FILTER (WHERE place = 1) AS final_transactions,
+           max(v) FILTER (WHERE arrival = 1) AS first_volume, max(v) FILTER (WHERE place = 1) AS final_volume
+    FROM ranked GROUP BY ticker, trade_date
+)
+SELECT *, CAST(final_transactions AS BIGINT) - first_transactions AS transactions_change,
+       final_volume - first_volume AS volume_change
+FROM ends"""
+
+MONTHLY_ACTIVITY_BY_TYPE_SQL = _FACT + "," + _DEDUPED_TICKERS + """
+SELECT CAST(year(f.date) AS INTEGER) AS year, CAST(month(f.date) AS INTEGER) AS month, lower(d.market) AS market,
+       lower(d.type) AS type, count(DISTINCT f.ticker) AS tickers, count(DISTINCT f.date) AS trading_days, count(*) AS bars,
+       sum(f.volume) AS total_volume, sum(f.vwap * f.volume) AS traded_value
+FROM fact f JOIN deduped_tickers d USING (ticker)
+GROUP BY ALL"""
+
+# The batch ledger: each batch's staged keys, and the first batch of every ticker and date.
+LOAD_BATCHES_SQL = f"""
+WITH numbered AS (
+    SELECT file_name, CASE WHEN {_FILE_DATE} < DATE '2024-12-01' THEN 1
+                           WHEN {_FILE_DATE} < DATE '2024-12-31' THEN 2 ELSE 3 END AS batch
+    FROM (SELECT file_name FROM listing_files UNION SELECT file_name FROM bar_records)
+),
+tickers AS (
+    SELECT r.ticker AS ticker, min(batch) AS batch
+    FROM (SELECT file_name, unnest(results) AS r FROM listing_files) JOIN numbered USING (file_name)
+    WHERE r.ticker IS NOT NULL GROUP BY 1
+),
+bars AS (SELECT ticker, t, batch, CASE WHEN ticker IS NOT NULL THEN {_NY_DATE} END AS date FROM bar_records JOIN numbered USING (file_name)),
+dates AS (SELECT date, min(batch) AS batch FROM bars WHERE date IS NOT NULL GROUP BY 1),
+facts AS (
+    SELECT DISTINCT b.ticker, b.date, b.batch FROM bars b JOIN dates d ON b.date = d.date AND b.batch = d.batch
+    JOIN tickers k ON k.ticker = b.ticker AND k.batch <= b.batch
+)
+SELECT CAST(i AS INTEGER) AS batch,
+       (SELECT count(*) FROM (SELECT DISTINCT ticker, t FROM bars WHERE batch = i)) AS staged_bars,
+       (SELECT count(*) FROM tickers WHERE batch = i) AS new_tickers, (SELECT count(*) FROM dates WHERE batch = i) AS new_dates,
+       (SELECT count(*) FROM facts WHERE batch = i) AS facts
+FROM range(1, 4) AS batches(i)"""
+
 # Job name -> statement of its result.
 REFERENCE_SQL = {
+    "dim_ticker_history": DIM_TICKER_HISTORY_SQL,
+    "ticker_universe_history": TICKER_UNIVERSE_HISTORY_SQL,
+    "intraday_resend_report": INTRADAY_RESEND_REPORT_SQL,
+    "monthly_activity_by_type": MONTHLY_ACTIVITY_BY_TYPE_SQL,
+    "reconcile_warehouse": RECONCILE_WAREHOUSE_SQL,
+    "load_relational_warehouse": LOAD_WAREHOUSE_SQL,
+    "load_new_batches": LOAD_BATCHES_SQL,
     "flatten_tickers": FLATTEN_TICKERS_SQL,
     "dedupe_tickers": DEDUPE_TICKERS_SQL,
     "filter_universe": FILTER_UNIVERSE_SQL,

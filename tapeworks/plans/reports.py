@@ -275,3 +275,24 @@ def ohlcv_daily(spark: SparkSession, root: str) -> DataFrame:
 def max_date_vs_prior_date(spark: SparkSession, root: str) -> DataFrame:
     """Every ticker's close on the market's newest date against the market's date before it."""
     return M.max_date_vs_prior_date(fact_daily_price(spark, root))
+
+
+# ---------------------------------------------------------------- histories and activity
+def dim_ticker_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each market and security type a ticker had, and from when to when."""
+    return L.dim_ticker_history(read_table(spark, root, "listing_files"))
+
+
+def ticker_universe_history(spark: SparkSession, root: str) -> DataFrame:
+    """Universe membership of every ticker as of each listing date."""
+    return L.ticker_universe_history(read_table(spark, root, "listing_files"))
+
+
+def intraday_resend_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often each daily bar was revised, and how far trades and volume moved."""
+    return B.intraday_resend_report(read_table(spark, root, "bar_records"), read_table(spark, root, "bar_files"))
+
+
+def monthly_activity_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trading activity by market and security type."""
+    return W.monthly_activity_by_type(fact_daily_price(spark, root), build_dim_ticker(spark, root), build_dim_date(spark, root))

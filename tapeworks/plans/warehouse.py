@@ -22,39 +22,30 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions import MARKET_TZ, epoch_second_to_date, file_name_date
 from tapeworks.operators import bars as B
 from tapeworks.operators import listings as L
 from tapeworks.operators.warehouse import dim_date_rows, integrity_check
-from tapeworks.schemas import DIM_DATE, DIM_TICKER, FACT_COLUMNS, FACT_DAILY_PRICE
+from tapeworks.schemas import BATCH_LEDGER, DIM_TICKER, FACT_COLUMNS
 from tapeworks.session import materialize, new_work_dir
+from tapeworks.sources.lake import path_exists
+from tapeworks.sources.star_tables import DatabaseTables, ParquetTables
 from tapeworks.sources.tables import read_table
+from tapeworks.streaming.common import batch_folder, staged_batches
 from tapeworks.streaming.staging import read_staged_rows, staged_rows
 
 TABLES = ("dim_ticker", "fact_daily_price", "dim_date")
-_SCHEMAS = {"dim_ticker": DIM_TICKER, "dim_date": DIM_DATE, "fact_daily_price": FACT_DAILY_PRICE}
 
 # Runs of the default catch-up load: files named before each cut-off date.
 DEFAULT_CUTOFFS = (dt.date(2024, 12, 1),)
 
 
-def table_path(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{name}"
-
-
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A warehouse table, or an empty frame of its schema before the first write."""
-    from tapeworks.sources.lake import path_exists
-
-    path = table_path(warehouse, name)
-    schema = _SCHEMAS[name]
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*schema.fieldNames())
+    return ParquetTables(spark, warehouse).read(name)
 
 
 def staged_daily_winners(staged_bars: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
@@ -75,75 +66,66 @@ def staged_daily_winners(staged_bars: DataFrame, tz: str = MARKET_TZ) -> DataFra
     )
 
 
-def _append(df: DataFrame, warehouse: str, name: str, on_written: Callable[[str], None] | None) -> int:
-    """Append ``df`` to table ``name`` in one pass and return how many rows it added.
-
-    The row count is observed during the write itself.  An append commits its
-    files only at job end and the plan's input files are listed before the
-    job starts, so a plan may anti-join against the very table it appends to.
-    """
-    observation = Observation(f"append_{name}")
-    if name == "fact_daily_price":
-        # observed above the range exchange, so the exchange's sampling job is not counted
-        rows = df.repartitionByRange("date", "ticker").sortWithinPartitions("date", "ticker")
-        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("append").partitionBy("date").parquet(table_path(warehouse, name))
-    else:
-        rows = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("append").parquet(table_path(warehouse, name))
-    if on_written is not None:
-        on_written(name)
-    return int(observation.get["rows"])
-
-
-def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFrame, warehouse: str,
-             late: str = "drop", on_written: Callable[[str], None] | None = None,
-             tz: str = MARKET_TZ) -> dict:
-    """One incremental load of the whole staging into ``warehouse``; returns row counts.
+def load_run(spark: SparkSession, staged_tickers: DataFrame, staged_bars: DataFrame,
+             warehouse: str | ParquetTables | DatabaseTables, late: str = "drop",
+             on_written: Callable[[str], None] | None = None, tz: str = MARKET_TZ,
+             keep: Callable[[DataFrame, str], DataFrame] | None = None,
+             on_facts: Callable[[DataFrame], None] | None = None) -> dict:
+    """One incremental load into ``warehouse``, a folder or a store of tables; returns row counts.
 
     ``staged_bars`` has the staged-bar columns; a ``(ticker, timestamp)`` may
     occur more than once (rows of several staging batches), since the daily
     winner is a maximum over all of them.
 
     ``late='drop'`` loads facts only for dates new to ``dim_date`` (bars that
-    arrive for a loaded date, and a new ticker's history, are not loaded);
+    arrive for a loaded date, and a new ticker's history, are not loaded), so only
+    bars not loaded yet need to be given;
     ``late='insert'`` also inserts facts for every ``(ticker, date)`` not yet
     loaded, never replacing a loaded fact.  ``on_written`` is called with each
-    table name after its write.  The result holds the row counts and, under
-    ``dates``, the run's new dates.
+    table name after its write.  ``keep`` stores the run's new tickers and dates
+    before anything is written, by default in the checkpoint folder.
+    ``on_facts``, if given, gets the facts the run adds, computed before they are written.
+    The result holds the row counts and, under ``dates``, the run's new dates.
     """
     if late not in ("drop", "insert"):
         raise ValueError("late must be 'drop' or 'insert'")
+    tables = ParquetTables(spark, warehouse) if isinstance(warehouse, str) else warehouse
+    keep = keep or (lambda rows, name: materialize(rows))
 
-    # 1. ticker dimension, insert-only
-    dim_ticker = read_warehouse_table(spark, warehouse, "dim_ticker")
-    new_tickers = L.new_dim_tickers(L.build_dim_ticker(_one_per_ticker(staged_tickers)), dim_ticker)
-    new_tickers = materialize(new_tickers.select(*DIM_TICKER.fieldNames()))
-    n_tickers = _append(new_tickers, warehouse, "dim_ticker", on_written) if not new_tickers.isEmpty() else 0
+    def append(rows: DataFrame, name: str) -> int:
+        n = tables.append(rows, name)
+        if on_written is not None:
+            on_written(name)
+        return n
 
-    # 2. facts: dates are filtered before the dedupe, so a run touches only its own dates
-    dim_date = read_warehouse_table(spark, warehouse, "dim_date")
+    # what is new is settled before the first write, so that a repeat can tell what the run was to add
+    dim_ticker, dim_date = tables.read("dim_ticker"), tables.read("dim_date")
+    new_tickers = L.new_dim_tickers(L.build_dim_ticker(_one_per_ticker(staged_tickers)), dim_ticker)
+    new_tickers = keep(new_tickers.select(*DIM_TICKER.fieldNames()), "tickers")
     bars = staged_daily_winners(staged_bars, tz)
-    new_dates = materialize(
-        L.insert_missing(bars.select(F.col("trade_date").alias("date")).distinct(), dim_date, ["date"])
-    )
-    # a calendar's worth of dates at most; as literals they prune the fact's date folders
+    new_dates = keep(L.insert_missing(bars.select(F.col("trade_date").alias("date")).distinct(), dim_date, ["date"]), "dates")
+
+    # 1. ticker dimension, insert-only
+    new_tickers = L.new_dim_tickers(new_tickers, dim_ticker)
+    n_tickers = append(new_tickers, "dim_ticker") if not new_tickers.isEmpty() else 0
+
+    # 2. facts: dates are filtered before the dedupe, so a run touches only its own dates;
+    # a calendar's worth of dates at most, which as literals prune the fact's date folders
     dates = [row["date"] for row in new_dates.collect()]
-    no_new_dates = not dates
-    if late == "drop":
-        bars = bars.where(F.col("trade_date").isin(dates))
-    tickers_now = read_warehouse_table(spark, warehouse, "dim_ticker").select("ticker").distinct()
+    touched = dates if late == "drop" else [row["trade_date"] for row in bars.select("trade_date").distinct().collect()]
+    bars = bars.where(F.col("trade_date").isin(touched))
+    loaded = tables.read("fact_daily_price").select("ticker", "date").where(F.col("date").isin(touched))
+    tickers_now = tables.read("dim_ticker").select("ticker").distinct()
     facts = B.daily_winners(bars).join(tickers_now, "ticker", "left_semi").select(*FACT_COLUMNS)
-    loaded = read_warehouse_table(spark, warehouse, "fact_daily_price").select("ticker", "date")
-    if late == "drop":
-        loaded = loaded.where(F.col("date").isin(dates))
-    n_facts = 0
-    if not (late == "drop" and no_new_dates):
-        n_facts = _append(facts.join(loaded, ["ticker", "date"], "left_anti"), warehouse, "fact_daily_price",
-                          on_written)
+    facts = facts.join(loaded, ["ticker", "date"], "left_anti").select(*FACT_COLUMNS)
+    if on_facts is not None:
+        facts = materialize(facts)
+        on_facts(facts)
+    n_facts = append(facts, "fact_daily_price") if touched else 0
 
     # 3. date dimension last: its rows mark the run as complete
-    n_dates = 0 if no_new_dates else _append(dim_date_rows(new_dates), warehouse, "dim_date", on_written)
+    missing = L.insert_missing(new_dates, dim_date, ["date"])
+    n_dates = append(dim_date_rows(missing), "dim_date") if dates else 0
     return {"new_tickers": n_tickers, "new_facts": n_facts, "new_dates": n_dates, "dates": new_dates}
 
 
@@ -160,10 +142,11 @@ def run_bounds(cutoffs: Sequence[dt.date]) -> list[tuple]:
     return list(zip(edges[:-1], edges[1:]))
 
 
-def _in_run(df: DataFrame, lo, hi) -> DataFrame:
+def files_between(df: DataFrame, lo, hi) -> DataFrame:
+    """Rows of files dated within the bounds; files without a date belong to the open-ended last run."""
     day = file_name_date("file_name")
     if lo is not None:
-        df = df.where(day >= F.lit(lo))
+        df = df.where(day >= F.lit(lo)) if hi is not None else df.where((day >= F.lit(lo)) | day.isNull())
     if hi is not None:
         df = df.where(day < F.lit(hi))
     return df
@@ -176,24 +159,85 @@ def load_in_runs(spark: SparkSession, root: str, warehouse: str, cutoffs: Sequen
     Run ``i`` stages the listing and bar files named in its date range: its
     bar records are deduplicated and written to ``_staging/bars/batch_id=<i>``
     (replacing that folder on a rerun), and staged tickers gain the winning
-    record of tickers staging lacks.  The load then reads the staged rows of
-    batches ``<= i``; its date filter applies before any aggregation.
+    record of tickers staging lacks.  The load then reads the batches that the
+    warehouse has not taken yet.  Only ``late='insert'`` reads earlier batches
+    again, as they hold the history of tickers listed since.
     """
-    listing_files = read_table(spark, root, "listing_files")
-    bar_records = read_table(spark, root, "bar_records")
     staging = f"{warehouse.rstrip('/')}/_staging/bars"
     counts, staged_tickers = [], None
-    for i, (lo, hi) in enumerate(run_bounds(cutoffs)):
-        winners = L.dedupe_tickers(L.flatten_listings(_in_run(listing_files, lo, hi)))
-        staged_tickers = winners if staged_tickers is None else staged_tickers.unionByName(
-            winners.join(staged_tickers.select("ticker"), "ticker", "left_anti")
-        )
-        staged_rows(_in_run(bar_records, lo, hi)).write.mode("overwrite").parquet(f"{staging}/batch_id={i}")
-        staged_bars = read_staged_rows(spark, staging, up_to_batch=i)
-        counts.append(load_run(spark, staged_tickers, staged_bars, warehouse, late, on_written))
+    for i, bounds in enumerate(run_bounds(cutoffs)):
+        staged_tickers = stage_run(spark, root, staging, i, bounds, staged_tickers)
+        if late == "drop":
+            counts.append(load_new_batches(spark, staged_tickers, staging, warehouse, on_written))
+        else:
+            counts.append(load_run(spark, staged_tickers, read_staged_rows(spark, staging, range(i + 1)), warehouse, late, on_written))
     return counts
 
 
+def stage_run(spark: SparkSession, root: str, staging: str, batch: int, bounds: tuple, staged_tickers: DataFrame | None) -> DataFrame:
+    """Stages the files dated within ``bounds`` as one batch; returns the tickers staged so far."""
+    winners = L.dedupe_tickers(L.flatten_listings(files_between(read_table(spark, root, "listing_files"), *bounds)))
+    staged_rows(files_between(read_table(spark, root, "bar_records"), *bounds)).write.mode("overwrite").parquet(batch_folder(staging, batch))
+    if staged_tickers is None:
+        return winners
+    return staged_tickers.unionByName(winners.join(staged_tickers.select("ticker"), "ticker", "left_anti"))
+
+
+def read_batch_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One row per staging batch in the warehouse, with what it added: ``batch, staged_bars, new_tickers, new_dates, facts``."""
+    path = f"{warehouse.rstrip('/')}/loaded_batches"
+    return spark.read.schema(BATCH_LEDGER).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], BATCH_LEDGER)
+
+
+def load_new_batches(spark: SparkSession, staged_tickers: DataFrame, staging: str, warehouse: str,
+                     on_written: Callable[[str], None] | None = None) -> dict:
+    """Loads the staging batches that the batch ledger lacks, then enters them there; returns row counts.
+
+    Facts load for new dates only, so bars of loaded batches need not be read again.
+    Batches that wait together are loaded together, and what they add is entered with
+    the last of them.  What a load is about to add is stored before it writes: after a
+    stop, the next call first completes that load, with the same tickers and dates, and
+    the ledger still has its full counts.
+    """
+    loaded = {row["batch"] for row in read_batch_ledger(spark, warehouse).select("batch").collect()}
+    waiting = sorted(set(staged_batches(spark, staging)) - loaded)
+    plans = f"{warehouse.rstrip('/')}/_loads"
+    stopped = [b for b in waiting if path_exists(spark, batch_folder(plans, b))]
+    total = {"new_tickers": 0, "new_facts": 0, "new_dates": 0}
+    for last in dict.fromkeys(stopped + waiting[-1:]):
+        batches = [b for b in waiting if b <= last and b not in loaded]
+        plan = batch_folder(plans, last)
+
+        def keep(rows: DataFrame, name: str) -> DataFrame:
+            path = f"{plan}/{name}"
+            if not path_exists(spark, f"{path}/_SUCCESS"):
+                rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        bars = read_staged_rows(spark, staging, batches)
+        run = load_run(spark, staged_tickers, bars, warehouse, on_written=on_written, keep=keep)
+        dates = [row["date"] for row in run["dates"].collect()]
+        facts = read_warehouse_table(spark, warehouse, "fact_daily_price").where(F.col("date").isin(dates)).count()
+        added = (spark.read.schema(DIM_TICKER).parquet(f"{plan}/tickers").count(), len(dates), facts)
+        sizes = {row["batch_id"]: row["count"] for row in bars.groupBy("batch_id").count().collect()}
+        entries = [(b, sizes.get(b, 0), *(added if b == last else (0, 0, 0))) for b in batches]
+        spark.createDataFrame(entries, BATCH_LEDGER).coalesce(1).write.mode("append").parquet(f"{warehouse.rstrip('/')}/loaded_batches")
+        loaded.update(batches)
+        total = {name: n + run[name] for name, n in total.items()}
+    return total
+
+
+def load_batches(spark: SparkSession, root: str, cutoffs: Sequence[dt.date] = (dt.date(2024, 12, 1), dt.date(2024, 12, 31)),
+                 warehouse: str | None = None) -> DataFrame:
+    """Stage the landing zone in batches cut at ``cutoffs``, load each once it is staged; returns the batch ledger."""
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    staging, staged_tickers = f"{warehouse}/_staging/bars", None
+    for i, bounds in enumerate(run_bounds(cutoffs), 1):
+        staged_tickers = stage_run(spark, root, staging, i, bounds, staged_tickers)
+        load_new_batches(spark, staged_tickers, staging, warehouse)
+    return read_batch_ledger(spark, warehouse)
+
+
 def load_warehouse(spark: SparkSession, root: str, cutoffs: Sequence[dt.date] = DEFAULT_CUTOFFS,
                    warehouse: str | None = None) -> DataFrame:
     """Load the landing zone into a fresh warehouse in incremental runs; returns the fact table."""

@@ -118,6 +118,11 @@ FILE_LEDGER = T.StructType([T.StructField("filename", T.StringType())])
 DATE_LEDGER = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("ingestion_date", T.DateType())]
 )
+# Staging batches a warehouse has loaded, with the rows that each of them added.
+BATCH_LEDGER = T.StructType(
+    [T.StructField("batch", T.IntegerType())]
+    + [T.StructField(n, T.LongType()) for n in ("staged_bars", "new_tickers", "new_dates", "facts")]
+)
 
 # The bar_records table of a landing zone: one row per record of a bar file.
 BAR_RECORDS = T.StructType(

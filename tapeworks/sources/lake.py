@@ -25,7 +25,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(found)
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
     filesystem, found = hadoop_path(spark, path)
     if not filesystem.exists(found):
         return []
@@ -79,7 +80,7 @@ _VERSION = re.compile(r"^version=(\d+)$")
 
 def latest_version(path: str) -> int | None:
     """Highest ``version=<n>`` folder under ``path``, or None when there is none."""
-    versions = [int(m.group(1)) for d in _list_dirs(SparkSession.getActiveSession(), path) if (m := _VERSION.match(d))]
+    versions = [int(m.group(1)) for d in list_dirs(SparkSession.getActiveSession(), path) if (m := _VERSION.match(d))]
     return max(versions) if versions else None
 
 

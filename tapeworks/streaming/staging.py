@@ -11,6 +11,8 @@ record re-sent in a later file still competes with the earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,17 +79,15 @@ def read_staged_files(spark: SparkSession, staging: str) -> DataFrame:
     return rows.dropDuplicates(["file_name"])
 
 
-def read_staged_rows(spark: SparkSession, staging: str, up_to_batch: int | None = None) -> DataFrame:
-    """Staged rows as the batches wrote them (a ``(ticker, t)`` may recur across batches).
+def read_staged_rows(spark: SparkSession, staging: str, batches: Iterable[int] | None = None) -> DataFrame:
+    """Staged rows as the batches (all, or those given) wrote them (a ``(ticker, t)`` may recur across batches).
 
     Daily winners can be taken straight from these rows -- the latest bar of a
     day over all rows is the latest over the per-key winners -- so a load can
     filter them to its dates before any aggregation.
     """
     rows = spark.read.schema(STAGED_WITH_MS + ", batch_id int").parquet(staging)
-    if up_to_batch is not None:
-        rows = rows.where(F.col("batch_id") <= up_to_batch)
-    return rows
+    return rows if batches is None else rows.where(F.col("batch_id").isin(list(batches)))
 
 
 def read_staged_bars(spark: SparkSession, staging: str, up_to_batch: int | None = None) -> DataFrame:
