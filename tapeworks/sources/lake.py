@@ -2,14 +2,15 @@
 
 All writes are Parquet.  There is no table format with transactions here,
 so each sink is made repeatable instead: exports append only rows whose key
-is not yet in that run's partition, snapshots are written as a new version
-folder, and published tables are replaced whole.  Rows about to be written
+was never exported, snapshots are written as a new version folder, and published
+tables are replaced whole by a copy that readers switch to once it is complete.  Rows about to be written
 are first materialised with ``checkpoint()`` so that a plan never reads the
 folder it writes to.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from tapeworks.functions import date_string
 from tapeworks.session import hadoop_path, materialize
 
 
+logger = logging.getLogger(__name__)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     filesystem, found = hadoop_path(spark, path)
     return filesystem.exists(found)
@@ -57,18 +61,19 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def export_increment(df: DataFrame, path: str, run_date: str, keys: list[str]) -> int:
     """Append a run's rows to ``path/run_date=<run_date>``, dates written as ``yyyy-MM-dd``.
 
-    Rows whose key is already in that run's partition are skipped, so a
-    repeated export of the same run date adds no duplicates and an empty
-    increment deletes nothing.  Returns the number of rows appended.
+    Rows whose key was exported before, under whatever run date, are skipped: a
+    repeated export adds no duplicates, also if an interrupted run is repeated on
+    a later day, and an empty increment deletes nothing.  Returns the number of
+    rows appended.
     """
     spark = df.sparkSession
-    rows = _as_export(df)
-    schema = export_schema(df)
-    part = f"{path}/run_date={run_date}"
-    if path_exists(spark, part):
-        present = read_export(spark, path, schema).where(F.col("run_date") == run_date).select(*keys)
-        rows = rows.join(present, keys, "left_anti")
-    rows = materialize(rows.dropDuplicates(keys))
+    rows = materialize(_as_export(df).dropDuplicates(keys))
+    if path_exists(spark, path):
+        present = read_export(spark, path, export_schema(df))
+        if "date" in keys:  # only exports of the same dates can hold the rows
+            first, last = rows.agg(F.min("date"), F.max("date")).first()
+            present = present.where(F.col("date").between(first, last))
+        rows = materialize(rows.join(present.select(*keys), keys, "left_anti"))
     n = rows.count()
     if n:
         rows.withColumn("run_date", F.lit(run_date)).write.mode("append").partitionBy("run_date").parquet(path)
@@ -114,37 +119,55 @@ def merge_snapshot(current: DataFrame, previous: DataFrame, versions_path: str)
     return current.sparkSession.read.schema(merged.schema).parquet(target)
 
 
+# A published dataset has up to two copies; readers take the one completed last.
+COPIES = ("copy-a", "copy-b")
+
+
+def published_copy(spark: SparkSession, lake_root: str, name: str) -> str | None:
+    """Folder of the newest complete copy of a published dataset, or None if there is none.
+
+    Spark marks a folder as complete after its last file, so the mark switches readers
+    to a new copy at once, and a copy that failed half-way is never read.
+    """
+    complete = []
+    for copy in COPIES:
+        filesystem, mark = hadoop_path(spark, f"{lake_root.rstrip('/')}/{name}/{copy}/_SUCCESS")
+        if filesystem.exists(mark):
+            complete.append((filesystem.getFileStatus(mark).getModificationTime(), copy))
+    return f"{lake_root.rstrip('/')}/{name}/{max(complete)[1]}" if complete else None
+
+
 def publish_tables(tables: dict[str, DataFrame], lake_root: str,
                    partition_by: dict[str, list[str]] | None = None) -> DataFrame:
-    """Write each dataset to ``lake_root/<name>``, replacing what the folder held.
+    """Publish each dataset under ``lake_root/<name>``, replacing what readers find there.
 
-    One failed dataset does not stop the others.  Returns one status row per
-    dataset: ``dataset``, ``status`` ('ok' or 'failed') and ``rows`` read back.
+    The new copy is written beside the current one, in place of the copy before that.
+    A write that fails leaves the current copy complete and readable, logs its cause,
+    and does not stop the other datasets.  Returns one status row per dataset:
+    ``dataset``, ``status`` ('ok' or 'failed') and ``rows`` read back.
     """
     partition_by = partition_by or {}
     report = []
     spark = None
     for name, df in tables.items():
         spark = df.sparkSession
-        target = f"{lake_root.rstrip('/')}/{name}"
+        current = published_copy(spark, lake_root, name)
+        target = f"{lake_root.rstrip('/')}/{name}/{COPIES[1] if current and current.endswith(COPIES[0]) else COPIES[0]}"
+        parts = partition_by.get(name, [])
         try:
-            writer = df
-            parts = partition_by.get(name)
             if parts:
-                writer = df.repartitionByRange(*parts).sortWithinPartitions(*parts)
-                writer.write.mode("overwrite").partitionBy(*parts).parquet(target)
-            else:
-                writer.write.mode("overwrite").parquet(target)
-            rows = spark.read.parquet(target).count()
-            report.append((name, "ok", rows))
+                df = df.repartitionByRange(*parts).sortWithinPartitions(*parts)
+            df.write.mode("overwrite").partitionBy(*parts).parquet(target)
+            report.append((name, "ok", spark.read.parquet(target).count()))
         except Exception:
+            logger.exception("publishing %s to %s failed; readers keep the earlier copy", name, target)
             report.append((name, "failed", None))
     return spark.createDataFrame(report, "dataset string, status string, rows bigint")
 
 
 def register_external_tables(spark: SparkSession, lake_root: str, names: list[str],
                              database: str = "lake") -> DataFrame:
-    """Register each published folder as an external Parquet table ``database.name``.
+    """Register the current copy of each published dataset as an external Parquet table ``database.name``.
 
     Partition folders are discovered with ``recoverPartitions``.  Registering
     again changes nothing; a table pointing elsewhere is re-pointed (dropping
@@ -153,7 +176,9 @@ def register_external_tables(spark: SparkSession, lake_root: str, names: list[st
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     counts = []
     for name in names:
-        location = f"{lake_root.rstrip('/')}/{name}"
+        location = published_copy(spark, lake_root, name)
+        if location is None:
+            raise FileNotFoundError(f"{lake_root} has no complete copy of {name}")
         qualified = f"{database}.{name}"
         if spark.catalog.tableExists(qualified):
             current = [

@@ -1,8 +1,8 @@
 """Stream landed daily-bar files into the staged bars table exactly once.
 
 The file source logs which files each micro-batch read in the checkpoint, so
-a restart never reads a file twice; processed files are moved to an archive
-folder outside the inbox (``cleanSource``).  Each batch appends its
+a restart never reads a file twice; staged files are moved to an archive
+folder outside the inbox.  Each batch appends its
 deduplicated rows to ``staging/batch_id=<n>`` and the envelope fields of its
 files to a manifest beside it; the staged table as readers see
 it is one row per ``(ticker, t)`` over all batches (``read_staged_bars``), so a
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tapeworks.functions import epoch_ms_to_second, int32_or_null
 from tapeworks.operators.bars import TIE_BREAK_FIELDS
 from tapeworks.schemas import BAR_FEED, STAGED_BAR_COLUMNS
-from tapeworks.sources.feeds import typed_bar_records
+from tapeworks.session import hadoop_path
+from tapeworks.sources.feeds import landed_file_names, typed_bar_records
+from tapeworks.sources.lake import path_exists
 from tapeworks.streaming.common import batch_folder, run_to_completion
 
 STAGED_WITH_MS = "ticker string, t bigint, volume double, vwap double, open double, close double, " \
@@ -44,13 +46,15 @@ def staged_rows(records: DataFrame) -> DataFrame:
 
 def stage_bars_stream(spark: SparkSession, inbox: str, staging: str, checkpoint: str, archive: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Stream the bar files in ``inbox`` (multi-line JSON envelopes) into ``staging``."""
-    reader = (
-        spark.readStream.schema(BAR_FEED)
-        .option("multiLine", True)
-        .option("cleanSource", "archive")
-        .option("sourceArchiveDir", archive)
-    )
+    """Stream the bar files in ``inbox`` (multi-line JSON envelopes) into ``staging``.
+
+    With ``available_now`` the call ends when all files are staged and moved to
+    ``archive``; a call after a stop stages what is left, then moves all of them.  A
+    query that keeps running moves the files of a batch while it reads later ones.
+    """
+    reader = spark.readStream.schema(BAR_FEED).option("multiLine", True)
+    if not available_now:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     envelopes = reader.json(inbox).select(F.col("_metadata.file_name").alias("file_name"), "*")
@@ -63,7 +67,29 @@ def stage_bars_stream(spark: SparkSession, inbox: str, staging: str, checkpoint:
         ).parquet(batch_folder(manifest_path(staging), batch_id))
         batch.unpersist()
 
-    return run_to_completion(envelopes.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    query = run_to_completion(envelopes.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    if available_now:
+        archive_staged_files(spark, inbox, staging, archive)
+    return query
+
+
+def archive_staged_files(spark: SparkSession, inbox: str, staging: str, archive: str) -> list[str]:
+    """Moves the files in ``inbox`` that are staged to ``archive``, each under its own name; returns the names.
+
+    Call it while no stream reads the inbox: a batch that is not committed yet is read again.
+    A file whose name is archived already stays where it is.
+    """
+    if not path_exists(spark, manifest_path(staging)):
+        return []
+    filesystem, target = hadoop_path(spark, archive)
+    filesystem.mkdirs(target)
+    staged = landed_file_names(spark, inbox).join(read_staged_files(spark, staging), "file_name", "left_semi")
+    moved = []
+    for name in sorted(row["file_name"] for row in staged.collect()):  # names of one run's files
+        source, destination = hadoop_path(spark, f"{inbox}/{name}")[1], hadoop_path(spark, f"{archive}/{name}")[1]
+        if not filesystem.exists(destination) and filesystem.rename(source, destination):
+            moved.append(name)
+    return moved
 
 
 def manifest_path(staging: str) -> str:

@@ -73,6 +73,43 @@ def test_publish_continues_after_a_failed_dataset(spark):
     assert report == {"a": ("ok", 3), "b": ("failed", None), "c": ("ok", 3)}
 
 
+def test_readers_keep_the_earlier_copy_when_a_publish_fails(spark, caplog):
+    root = _tmp()
+
+    def found():
+        return sorted(r.x for r in spark.read.parquet(lake.published_copy(spark, root, "a")).collect())
+
+    assert lake.published_copy(spark, root, "a") is None
+    first, second = (spark.createDataFrame([(x,) for x in xs], "x long").repartition(4) for xs in ([1, 2], [3, 4, 5]))
+    failing = second.select(F.when(F.col("x") == 5, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("x")).cast("long").alias("x"))
+    assert [r.status for r in lake.publish_tables({"a": first}, root).collect()] == ["ok"] and found() == [1, 2]
+    assert [r.status for r in lake.publish_tables({"a": failing}, root).collect()] == ["failed"] and found() == [1, 2]
+    assert "made-up failure" in caplog.text
+    for _ in range(2):
+        lake.publish_tables({"a": second}, root)
+        assert found() == [3, 4, 5]
+
+
+def test_an_exported_key_is_not_exported_under_another_run_date(spark):
+    path = _tmp()
+    rows = [("AAA", dt.date(2024, 1, 2), 1.0), ("BBB", dt.date(2024, 1, 3), 1.0)]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    assert lake.export_increment(df.limit(1), path, "2025-01-02", ["ticker", "date"]) == 1
+    assert lake.export_increment(df, path, "2025-01-03", ["ticker", "date"]) == 1
+
+
+def test_listings_keep_when_they_were_fetched(spark):
+    from tests.test_repair import listing
+
+    raw = _tmp()
+    files = listing(spark, "A").withColumn("fetched_at", F.lit("2024-01-03 04:05:06.123456").cast("timestamp"))
+    no_bars = "file_name string, status string, request_id string, count int, results_count int, adjusted boolean"
+    from tapeworks.schemas import BAR_RECORDS
+
+    land_feeds(files, spark.createDataFrame([], no_bars), spark.createDataFrame([], BAR_RECORDS), raw, f"{raw}/report")
+    assert read_ticker_feed(spark, f"{raw}/tickers").exceptAll(files.select("file_name", "fetched_at", "results", "status", "request_id", "count", "next_url")).isEmpty()
+
+
 def test_registering_partitioned_tables_twice(spark):
     root = _tmp()
     df = spark.createDataFrame([("AAA", dt.date(2024, 1, 2)), ("BBB", dt.date(2024, 1, 3))], "ticker string, date date")

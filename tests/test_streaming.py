@@ -95,6 +95,9 @@ def test_bar_staging_restart_reads_no_file_twice(spark, sf0001):
         shutil.copy(f"{raw}/bars/{name}", inbox)
     args = (spark, inbox, f"{work}/staged", f"{work}/checkpoint", f"{work}/archive")
     stage_bars_stream(*args, max_files_per_trigger=5)
+    assert not os.listdir(inbox)  # the last batch's files are archived too
+    shutil.copy(f"{work}/archive/{names[0]}", inbox)  # as after a stop between staging and archiving
+    os.remove(f"{work}/archive/{names[0]}")
     for name in names[half:]:
         shutil.copy(f"{raw}/bars/{name}", inbox)
     stage_bars_stream(*args, max_files_per_trigger=5)  # restart on the same checkpoint
@@ -103,4 +106,5 @@ def test_bar_staging_restart_reads_no_file_twice(spark, sf0001):
     manifest = spark.read.parquet(f"{work}/staged_files").select("file_name").toPandas()
     assert len(manifest) == len(names) and manifest.file_name.is_unique
     assert_same_rows(read_staged_bars(spark, f"{work}/staged"), duckdb_rows(sf0001, STAGED_BARS_SQL))
-    assert os.listdir(f"{work}/archive")  # processed files leave the inbox for the archive
+    assert sorted(f for f in os.listdir(f"{work}/archive") if f.endswith(".json")) == names
+    assert not [f for f in os.listdir(inbox) if f.endswith(".json")]
