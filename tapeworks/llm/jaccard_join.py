@@ -10,9 +10,10 @@ differ bound the overlap from above.  Pairs that pass are decided by intersectin
 their sorted shingle arrays, made anew from the texts of these pairs alone.
 
 Sets that are equal are joined once, as one class.  In a tile of many similar
-sets, each is first compared with the tile's most connected member alone; only
-members that stay in different components afterwards are compared with each
-other, so a large group of near copies needs about one comparison per copy.
+sets, each is first compared with the most connected member of its tiles, the one
+it shares most tiles with first; only members that stay in different components
+afterwards are compared with each other, so a large group of near copies needs
+about one comparison per copy.
 """
 
 from __future__ import annotations
@@ -170,6 +171,13 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
     return both.select("a", "b", "x", "y").mapInArrow(_similar(words, percent), kind).distinct()
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not in one component yet."""
+    for name in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root")), name, "left")
+    return pairs.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+
+
 def _compare_tiles(percent: int):
     """Pairs of different components in each tile whose signatures leave room for enough overlap.
 
@@ -278,16 +286,22 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     while rows:
         pivots = open_tiles.groupBy("tile").agg(F.max_by(F.struct("id", "component"), F.struct("ties", F.xxhash64("id"))).alias("pivot"))
         stars = stored(open_tiles.join(pivots, "tile").where("id != pivot.id"))
-        pairs = stars.where("component != pivot.component").select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
-        found = _verified(pairs, classes, texts, words, percent)
+        pairs = stored(stars.where("component != pivot.component").groupBy(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
+                       .agg(F.count("*").alias("tiles")))
+        # each set with the member it shares most tiles with, then with others that this has not joined it to
+        nearest = pairs.groupBy("b").agg(F.max_by("a", F.struct("tiles", "a")).alias("a")).select("a", "b")
+        found = _verified(nearest, classes, texts, words, percent)
         links = stored(found if links is None else links.unionByName(found))
         roots = connected_components(links, "a", "b")
+        rest = _apart(pairs.join(nearest, ["a", "b"], "left_anti").select("a", "b"), roots)
+        links = stored(links.unionByName(_verified(rest, classes, texts, words, percent)))
+        roots = connected_components(links, "a", "b")
         labelled = stars.select("tile", "id", "ties").join(roots.withColumnsRenamed({"node": "id"}), "id", "left")
         labelled = labelled.select("tile", "id", "ties", F.coalesce("root", "id").alias("component"))
         apart = labelled.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
         open_tiles = stored(labelled.join(apart.select("tile"), "tile"))
         before, rows = rows, open_tiles.count()
-        if rows * 2 > before or rows < 100_000:
+        if rows * 2 > before:
             break
     if rows:
         signed = _cut_tiles(open_tiles, together).join(classes.select("id", "n_shingles", "signature"), "id")
