@@ -113,7 +113,8 @@ def mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as ``mix`` says, with its own columns."""
     plan = mix(documents, **options).select(F.col("doc_id").alias("mixed_id"), "repetitions").where("repetitions > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("repetitions")))
     plan = plan.groupBy("mixed_id").agg(F.max("repetitions").alias("repetitions"))
-    return (documents.join(plan, F.col("doc_id") == F.col("mixed_id"))
-            .select(*[documents[c] for c in documents.columns], copies.alias("copy_")).drop("copy_"))
+    # packed, so that no column of the documents can clash with one of the plan
+    rows = documents.select(F.struct("*").alias("document"))
+    return (rows.join(plan, F.col("document.doc_id") == F.col("mixed_id"))
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("repetitions")))).select("document.*"))

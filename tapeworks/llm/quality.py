@@ -79,7 +79,8 @@ class Discriminant:
         self.parts = []
         for n, mean, spread in zip(counts, means, spreads, strict=True):
             s = ((1 - COMMON) * spread + COMMON * common) * np.outer(self.scale, self.scale)
-            s = (1 - SPHERE) * s + SPHERE * (np.trace(s) / len(s)) * np.eye(len(s))
+            # one row per class has no spread at all; then the nearer mean decides
+            s = (1 - SPHERE) * s + SPHERE * (np.trace(s) / len(s) or 1.0) * np.eye(len(s))
             factor = np.linalg.cholesky(s)
             self.parts.append((mean, np.linalg.inv(factor), np.log(np.diag(factor)).sum(), np.log(n / sum(counts))))
 
