@@ -9,7 +9,6 @@ never repeats the work of an earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapeworks.llm import bpe, exact_dedup, jaccard_join, language_id, mixing
 from tapeworks.llm.common import stored
@@ -18,8 +17,7 @@ from tapeworks.sources.tables import read_table
 
 def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose doc_id is in ``kept``, with their own columns."""
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(ids, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return documents.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(documents.columns)
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
