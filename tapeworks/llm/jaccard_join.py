@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.common import mix, shingle_sets, stored, text_of, utf8
@@ -30,15 +31,18 @@ from tapeworks.llm.components import connected_components
 
 #: Cells in which shingles are counted to order them, a power of two.
 CELLS = 1 << 16
-BAND_RATIO = 4
-#: 64-bit words of a signature.
-SIGNATURE_WORDS = 8
+#: 64-bit words of the short signature that goes with every row of a tile.
+SIGNATURE_WORDS = 4
 #: 64-bit words of the bitmap that says which texts a comparison needs.
 BITMAP_WORDS = 1 << 20
 #: Signatures compared with all others of their tile at once.
 BLOCK = 512
 #: Sets of a tile that one task compares; larger tiles are cut into parts of this size, met two by two.
 TOGETHER = 4096
+#: Turns in which the members of a tile meet one of them alone, before the rest meet each other.
+STAR_TURNS = 3
+#: Fields of a short signature.
+BITS = [f"w{i}" for i in range(SIGNATURE_WORDS)]
 
 
 def most_different(sizes: int, percent: int) -> int:
@@ -46,31 +50,60 @@ def most_different(sizes: int, percent: int) -> int:
     return sizes * (100 - percent) // (100 + percent)
 
 
-def band(size: int) -> int:
-    """The number of a set size's band; the largest size of a band is just below BAND_RATIO times its smallest."""
-    return int(math.log(size) / math.log(BAND_RATIO) + 1e-9)
+def band(size: int, percent: int) -> int:
+    """The number of a set size's band; linked sets are in the same band or in neighbouring ones."""
+    return int(math.log(size) / math.log(100 / percent) + 1e-9)
 
 
 def tiles_of(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
     """The tiles of a set given as its sorted shingle hashes.
 
-    Two sets meet in the band of the larger one, so a set near the end of its band
-    also has tiles in the next.
+    Two linked sets meet in the band of the larger one, under the first shingle
+    that they share.  All shingles before it are in one set only, so the larger the
+    sets of a band are, the fewer first shingles of a smaller set can lead there.
     """
     size = len(shingles)
     largest = size * 100 // percent
     if not size or not most_different(size + largest, percent):
         return shingles[:0]  # only equal sets are linked
-    first = size - -(-size * percent // 100) + 1
+    # the smallest linked set that meets this one in each band
+    smallest = {band(size, percent): -(-size * percent // 100)} | _band_starts(size, largest, percent)
     order = np.argsort(counts[shingles & np.uint64(len(counts) - 1)], kind="stable")
-    chosen = shingles[order[:first]]
-    return np.concatenate([mix(chosen + mix(np.uint64([number + 1]))) for number in {band(size), band(largest)}])
+    chosen = []
+    for number, other in smallest.items():
+        shared = -(-(size + other) * percent // (100 + percent))
+        chosen.append(mix(shingles[order[: size - shared + 1]] + mix(np.uint64([number + 1]))))
+    return np.concatenate(chosen)
+
+
+def _band_starts(size: int, largest: int, percent: int) -> dict[int, int]:
+    """The smallest size of each band after that of ``size``, up to that of ``largest``."""
+    starts = {}
+    for number in range(band(size, percent) + 1, band(largest, percent) + 1):
+        below, start = size, largest
+        while start - below > 1:
+            middle = (below + start) // 2
+            below, start = (below, middle) if band(middle, percent) >= number else (middle, start)
+        starts[number] = start
+    return starts
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap in which each shingle flips one bit: sets differ by at least as many shingles as bits."""
-    bits = np.bincount((shingles & np.uint64(64 * SIGNATURE_WORDS - 1)).astype(np.int64), minlength=64 * SIGNATURE_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8))
+    """A bitmap in which each shingle flips one bit: sets differ by at least as many shingles as bits.
+
+    It has about one bit per shingle, so that it tells long texts apart as well as short ones.
+    """
+    width = 1 << max((64 * SIGNATURE_WORDS - 1).bit_length(), (max(len(shingles), 1) - 1).bit_length())
+    bits = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def folded(signatures: np.ndarray, words: int) -> np.ndarray:
+    """Signatures (the last axis holds their words) cut to ``words`` words, as if they had been made that short."""
+    while signatures.shape[-1] > words:
+        half = signatures.shape[-1] // 2
+        signatures = signatures[..., :half] ^ signatures[..., half:]
+    return signatures
 
 
 def _list_array(parts: list[np.ndarray]) -> pa.Array:
@@ -100,12 +133,15 @@ def _sketch(words: int, percent: int, counts):
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
                 sets = shingle_sets(*utf8(part.column("text")), words)
+                signatures = [signature(s) for s in sets]
+                short = np.array([folded(s, SIGNATURE_WORDS) for s in signatures]).reshape(-1, SIGNATURE_WORDS).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                     pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+                     pa.StructArray.from_arrays([pa.array(word) for word in short.T.copy()], BITS),
+                     pa.array([s.tobytes() for s in signatures], pa.binary()),
                      _list_array([tiles_of(s, percent, counts.value) for s in sets])],
-                    ["id", "n_shingles", "set_hash", "signature", "tiles"])
+                    ["id", "n_shingles", "set_hash", "bits", "signature", "tiles"])
 
     return run
 
@@ -144,16 +180,25 @@ def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(bitmap), word == F.col("word")).where(F.getbit("bits", bit) == 1).drop("word", "bits")
 
 
+def _close(x: str, y: str, percent: int) -> Column:
+    """Whether sizes and short signatures of two sets, in the structs ``x`` and ``y``, leave room for a link."""
+    a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    differ = sum((F.bit_count(F.col(f"{x}.bits.{w}").bitwiseXOR(F.col(f"{y}.bits.{w}"))) for w in BITS), F.lit(0))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
+
+
 def _possible(percent: int):
-    """Keeps the pairs whose signatures leave room for enough overlap."""
+    """Keeps the pairs whose whole signatures leave room for enough overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x, y = (utf8(batch.column(c))[0].view(np.uint64).reshape(-1, SIGNATURE_WORDS) for c in ("x", "y"))
-                sizes = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
+            lengths = [pc.binary_length(batch.column(c)).to_numpy() // 8 for c in ("x", "y")]
+            for nx, ny in set(zip(*(n.tolist() for n in lengths), strict=True)):
+                part = batch.filter(pa.array((lengths[0] == nx) & (lengths[1] == ny)))
+                x, y = (folded(np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint64).reshape(part.num_rows, -1), min(nx, ny)) for c in ("x", "y"))
+                sizes = part.column("na").to_numpy() + part.column("nb").to_numpy()
                 differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-                yield batch.select(["a", "b"]).filter(pa.array(differ <= sizes * (100 - percent) // (100 + percent)))
+                yield part.select(["a", "b"]).filter(pa.array(differ <= sizes * (100 - percent) // (100 + percent)))
 
     return run
 
@@ -163,7 +208,6 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
     kind = f"a {pairs.schema['a'].dataType.simpleString()}, b {pairs.schema['b'].dataType.simpleString()}"
     signed = lambda name, n, bits: classes.select(F.col("id").alias(name), F.col("n_shingles").alias(n), F.col("signature").alias(bits))
     pairs = stored(pairs.join(signed("b", "nb", "y"), "b").join(signed("a", "na", "x"), "a")
-                   .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
                    .mapInArrow(_possible(percent), kind))
     text_of_each = lambda name, text: _texts_of(pairs.select(F.col(name).alias("id")), texts).select(F.col("id").alias(name), F.col("text").alias(text))
     both = pairs.join(text_of_each("b", "y"), "b").join(text_of_each("a", "x"), "a")
@@ -178,7 +222,7 @@ def _compare_tiles(percent: int):
 
     def pairs(tile: pa.Table) -> Iterator[pa.RecordBatch]:
         tile = tile.combine_chunks().to_batches()[0]
-        bits = np.frombuffer(b"".join(tile.column("signature").to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
+        bits = np.stack([word.to_numpy() for word in tile.column("bits").flatten()], axis=1).view(np.uint64)
         sizes, group = tile.column("n_shingles").to_numpy(), tile.column("group").to_numpy()
         begins = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
         component = pa.array(tile.column("component")).dictionary_encode().indices.to_numpy()
@@ -261,39 +305,44 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     counts = np.zeros(CELLS, np.int64)
     counts[cells["cell"]] = cells["n"]
     counts = documents.sparkSession.sparkContext.broadcast(counts)
-    sketches = stored(texts.mapInArrow(_sketch(words, percent, counts), f"id {kind}, n_shingles long, set_hash long, signature binary, tiles array<long>"))
+    sketches = stored(texts.mapInArrow(_sketch(words, percent, counts), f"id {kind}, n_shingles long, set_hash long, bits struct<{', '.join(f'{w}: long' for w in BITS)}>, signature binary, tiles array<long>"))
 
     # equal sets are one class, which its smallest id stands for
-    key = ["n_shingles", "set_hash", "signature"]
+    key = ["n_shingles", "set_hash", "bits"]
     sets_of = sketches.where("n_shingles > 0").groupBy(*key)
     classes = stored(sets_of.agg(F.min("id").alias("id")))
-    firsts = sets_of.agg(F.min(F.struct("id", "tiles")).alias("first"))
-    shared = stored(_shared_tiles(firsts.select(F.explode("first.tiles").alias("tile"), "first.id")))
+    firsts = sketches.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    signatures = firsts.select("id", "n_shingles", "signature")
+    shared = stored(_shared_tiles(firsts.select(F.explode("tiles").alias("tile"), "id", F.struct("n_shingles", "bits").alias("set"))))
 
     # similar sets star-wise: each member with the one that shares most tiles with others
     ties = shared.groupBy("id").agg(F.count("*").alias("ties"))
     open_tiles = stored(shared.join(ties, "id").withColumn("component", F.col("id")))
     links = roots = None
     rows = open_tiles.count()
-    while rows:
-        pivots = open_tiles.groupBy("tile").agg(F.max_by(F.struct("id", "component"), F.struct("ties", F.xxhash64("id"))).alias("pivot"))
-        stars = stored(open_tiles.join(pivots, "tile").where("id != pivot.id"))
-        pairs = stars.where("component != pivot.component").select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()
-        found = _verified(pairs, classes, texts, words, percent)
+    for _ in range(STAR_TURNS):
+        if not rows:
+            break
+        pivots = open_tiles.groupBy("tile").agg(F.max_by(F.struct("id", "component", "set"), F.struct("ties", F.xxhash64("id"))).alias("pivot"))
+        pairs = (open_tiles.join(pivots.withColumn("other", F.col("pivot.set")), "tile")
+                 .where((F.col("component") != F.col("pivot.component")) & _close("set", "other", percent))
+                 .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct())
+        found = _verified(pairs, signatures, texts, words, percent)
         links = stored(found if links is None else links.unionByName(found))
         roots = connected_components(links, "a", "b")
-        labelled = stars.select("tile", "id", "ties").join(roots.withColumnsRenamed({"node": "id"}), "id", "left")
-        labelled = labelled.select("tile", "id", "ties", F.coalesce("root", "id").alias("component"))
+        met = open_tiles.join(pivots.select("tile", F.col("pivot.id").alias("met")), "tile").where("id != met").drop("component", "met")
+        labelled = met.join(roots.withColumnsRenamed({"node": "id", "root": "component"}), "id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "id"))
         apart = labelled.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-        open_tiles = stored(labelled.join(apart.select("tile"), "tile"))
+        open_tiles = stored(labelled.join(apart.select("tile"), "tile", "left_semi"))
         before, rows = rows, open_tiles.count()
-        if rows * 2 > before or rows < 100_000:
+        if rows * 2 > before:
             break
     if rows:
-        signed = _cut_tiles(open_tiles, together).join(classes.select("id", "n_shingles", "signature"), "id")
-        pairs = (signed.select("tile", "id", "component", "n_shingles", "signature").repartition("tile").sortWithinPartitions("tile")
+        pairs = (_cut_tiles(open_tiles, together).select("tile", "id", "component", "set.n_shingles", "set.bits")
+                 .repartition("tile").sortWithinPartitions("tile")
                  .mapInArrow(_compare_tiles(percent), f"a {kind}, b {kind}").distinct())
-        links = stored(links.unionByName(_verified(pairs, classes, texts, words, percent)))
+        links = stored(links.unionByName(_verified(pairs, signatures, texts, words, percent)))
         roots = connected_components(links, "a", "b")
 
     by_class = classes.select(*key, F.col("id").alias("class_id"))

@@ -96,8 +96,25 @@ def test_signatures_never_differ_by_more_than_the_sets():
     for size in (1, 50, 3000):
         a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
         b = np.unique(np.concatenate([a[: size // 2], rng.integers(0, 2**63, size // 3, dtype=np.uint64)]))
-        bits = np.bitwise_count(jaccard_join.signature(a) ^ jaccard_join.signature(b)).sum()
-        assert bits <= len(np.setxor1d(a, b))
+        x, y = jaccard_join.signature(a), jaccard_join.signature(b)
+        for words in (min(len(x), len(y)), jaccard_join.SIGNATURE_WORDS):
+            bits = np.bitwise_count(jaccard_join.folded(x, words) ^ jaccard_join.folded(y, words)).sum()
+            assert bits <= len(np.setxor1d(a, b))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 99])
+def test_linked_sets_always_share_a_tile(percent):
+    rng = np.random.default_rng(percent)
+    counts = rng.integers(0, 5, 1 << 10)
+    for size in [*range(1, 60), 200, 1000, 5000]:
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        for part in (percent / 100, (1 + percent / 100) / 2, 1):
+            common = rng.permutation(a)[: max(1, int(np.ceil(len(a) * part)))]
+            added = rng.integers(0, 2**63, rng.integers(0, size // 10 + 2), dtype=np.uint64)
+            b = np.unique(np.concatenate([common, added]))
+            linked = 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+            if linked and len(np.setxor1d(a, b)):
+                assert len(np.intersect1d(jaccard_join.tiles_of(a, percent, counts), jaccard_join.tiles_of(b, percent, counts)))
 
 
 def test_bpe_equals_the_library_with_every_word_cut(spark):
