@@ -5,9 +5,10 @@ shingles: with a similarity of 80 % or more, one of the first fifth.  A tile hol
 the sets of a band of sizes that have one shingle among their first; only sets
 that share a tile are ever compared.  The order puts rare shingles first, by
 counts over the whole corpus in a fixed number of cells, so passages that many
-documents share make few tiles.  In a tile, the bits by which two signatures
-differ bound the overlap from above.  Pairs that pass are decided by intersecting
-their sorted shingle arrays, made anew from the texts of these pairs alone.
+documents share make few tiles.  In a tile, the bits by which two short signatures
+differ bound the overlap from above; for pairs that pass, signatures as long as
+the sets do so again.  What is left is decided by intersecting the sorted shingle
+arrays, made anew from the texts of these pairs alone.
 
 Sets that are equal are joined once, as one class.  In a tile of many similar
 sets, each is first compared with the tile's most connected member alone; only
@@ -313,17 +314,18 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     classes = stored(sets_of.agg(F.min("id").alias("id")))
     firsts = sketches.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
     signatures = firsts.select("id", "n_shingles", "signature")
-    shared = stored(_shared_tiles(firsts.select(F.explode("tiles").alias("tile"), "id", F.struct("n_shingles", "bits").alias("set"))))
+    shared = stored(_shared_tiles(firsts.select(F.explode("tiles").alias("tile"), "id")))
 
     # similar sets star-wise: each member with the one that shares most tiles with others
     ties = shared.groupBy("id").agg(F.count("*").alias("ties"))
-    open_tiles = stored(shared.join(ties, "id").withColumn("component", F.col("id")))
+    sets = classes.select("id", F.struct("n_shingles", "bits").alias("set"))
+    open_tiles = stored(shared.join(ties, "id").join(sets, "id").withColumn("component", F.col("id")))
     links = roots = None
     rows = open_tiles.count()
     for _ in range(STAR_TURNS):
         if not rows:
             break
-        pivots = open_tiles.groupBy("tile").agg(F.max_by(F.struct("id", "component", "set"), F.struct("ties", F.xxhash64("id"))).alias("pivot"))
+        pivots = stored(open_tiles.groupBy("tile").agg(F.max_by(F.struct("id", "component", "set"), F.struct("ties", F.xxhash64("id"))).alias("pivot")))
         pairs = (open_tiles.join(pivots.withColumn("other", F.col("pivot.set")), "tile")
                  .where((F.col("component") != F.col("pivot.component")) & _close("set", "other", percent))
                  .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct())
