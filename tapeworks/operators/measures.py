@@ -305,18 +305,78 @@ def max_date_vs_prior_date(fact: DataFrame) -> DataFrame:
     date are left out; one without a row on the prior date has no prior close.
     """
     weekdays = fact.where(is_weekday("date"))
-    newest = [row["date"] for row in weekdays.select("date").distinct().orderBy(F.desc("date")).limit(2).collect()]
-    latest, prior = (newest + [None, None])[:2]
-    now = weekdays.where(F.col("date") == F.lit(latest)).select(
-        "ticker", F.col("date").alias("max_date"), F.col("close").alias("max_close"), F.lit(prior).cast("date").alias("prior_date"))
-    before = weekdays.where(F.col("date") == F.lit(prior)).select(
-        "ticker", F.col("date").alias("prior_date"), F.col("close").alias("prior_close"))
+    newest = weekdays.select("date").distinct().orderBy(F.desc("date")).limit(2)
+    days = newest.agg(F.max("date").alias("max_date"), F.when(F.count("date") == 2, F.min("date")).alias("prior_date"))
+    days = days.select(F.explode(F.array("max_date", "prior_date")).alias("date"), "max_date", "prior_date").where("date IS NOT NULL")
+    closes = weekdays.join(F.broadcast(days), "date").groupBy("ticker", "max_date", "prior_date").agg(
+        F.count_if(F.col("date") == F.col("max_date")).alias("traded"),
+        F.max(F.when(F.col("date") == F.col("max_date"), F.col("close"))).alias("max_close"),
+        F.max(F.when(F.col("date") == F.col("prior_date"), F.col("close"))).alias("prior_close"))
     change = F.col("max_close") - F.col("prior_close")
-    return now.join(before, ["ticker", "prior_date"], "left").select(
+    return closes.where("traded > 0").select(
         "ticker", "max_date", "max_close", "prior_date", "prior_close", change.alias("change"),
         safe_pct(change, "prior_close").alias("pct_change"))
 
 
+def universe_index_daily(fact: DataFrame, universe_history: DataFrame) -> DataFrame:
+    """Daily index of the stocks that were in the universe on each day, starting from 100.
+
+    A weekday takes its members from the newest listing on or before it
+    (``universe_history``: ``listing_date, ticker, member``), so stocks delisted
+    since still count and later listings change nothing.  ``return_pct`` is the
+    plain mean of the members' ``pct_change``; a day without one keeps the level.
+    """
+    moves = close_trend(fact.where(is_weekday("date"))).select("ticker", "date", "pct_change")
+    listings = universe_history.groupBy("listing_date").agg(F.count_if("member").alias("members"))
+    # one row per calendar day from here on, few enough for one task
+    known = Window.orderBy("day", "is_fact").rowsBetween(Window.unboundedPreceding, 0)
+    days = (
+        listings.select(F.col("listing_date").alias("day"), F.lit(0).alias("is_fact"), F.struct("listing_date", "members").alias("listing"))
+        .unionByName(moves.select(F.col("date").alias("day")).distinct().withColumn("is_fact", F.lit(1)), allowMissingColumns=True)
+        .withColumn("listing", F.last("listing", ignorenulls=True).over(known))
+        .where("is_fact = 1 AND listing IS NOT NULL")
+        .select(F.col("day").alias("date"), "listing.*")
+    )
+    members = universe_history.where("member").select("listing_date", "ticker")
+    returns = (
+        moves.where("pct_change IS NOT NULL").join(days.select("date", "listing_date"), "date")
+        .join(members, ["listing_date", "ticker"], "left_semi")
+        .groupBy("date").agg(F.count(F.lit(1)).alias("priced"), F.avg("pct_change").alias("return_pct"))
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.product(1 + F.coalesce("return_pct", F.lit(0.0)) / 100).over(so_far)
+    return days.join(returns, "date", "left").select(
+        "date", "members", F.coalesce("priced", F.lit(0)).cast("bigint").alias("priced"), "return_pct", (100 * growth).alias("index_level"))
+
+
+def ticker_risk_profile(fact: DataFrame, index: DataFrame) -> DataFrame:
+    """Per ticker: volatility, the deepest fall from a peak with its dates, and beta.
+
+    Only weekday rows with a close above 0 count.  ``index`` has the market's
+    ``return_pct`` by ``date``.  Of equally deep falls the earliest counts, and of
+    equally high closes before it the latest is the peak.
+    """
+    so_far = _by_ticker().rowsBetween(Window.unboundedPreceding, 0)
+    rows = _with_day(close_trend(fact.where(is_weekday("date") & (F.col("close") > 0))))
+    rows = rows.withColumn("peak", F.max("close").over(so_far))
+    rows = rows.withColumn("peak_date", F.max(F.when(F.col("close") == F.col("peak"), F.col("date"))).over(so_far))
+    rows = rows.withColumn("fall", 100 * (F.col("peak") - F.col("close")) / F.col("peak"))
+    market = F.when(F.col("pct_change").isNotNull(), F.col("return_pct"))
+    profile = rows.join(index.select("date", "return_pct"), "date", "left").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.stddev_samp("pct_change").alias("volatility_pct"),
+        F.max("fall").alias("max_drawdown_pct"),
+        F.max_by(F.struct("peak_date", "date"), F.struct("fall", -F.col("day"))).alias("deepest"),
+        F.covar_samp("pct_change", "return_pct").alias("covariance"),
+        F.var_samp(market).alias("variance"),
+    )
+    fell = F.col("max_drawdown_pct") > 0
+    return profile.select(
+        "ticker", "days", "volatility_pct", "max_drawdown_pct",
+        F.when(fell, F.col("deepest.peak_date")).alias("peak_date"), F.when(fell, F.col("deepest.date")).alias("trough_date"),
+        F.try_divide("covariance", F.nullif("variance", F.lit(0.0))).alias("beta"))
+
+
 def approx_volume_percentiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of daily volume per ticker.
 

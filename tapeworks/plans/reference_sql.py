@@ -604,6 +604,51 @@ FROM days JOIN parsed ON day <= listing_date
 QUALIFY row_number() OVER (PARTITION BY listing_date, ticker ORDER BY updated DESC NULLS LAST, fetched_at DESC,
                            file_name DESC, idx DESC) = 1"""
 
+_INDEX = "WITH history AS (" + TICKER_UNIVERSE_HISTORY_SQL + "),\nfacts AS (" + BUILD_FACT_DAILY_PRICE_SQL + """),
+moves AS (
+    SELECT ticker, date, CASE WHEN prev <> 0 THEN 100 * (close - prev) / prev END AS pct_change
+    FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev FROM facts WHERE isodow(date) < 6)
+),
+days AS (
+    SELECT date, (SELECT max(listing_date) FROM history WHERE listing_date <= date) AS listed
+    FROM (SELECT DISTINCT date FROM moves)
+),
+returns AS (
+    SELECT d.date, (SELECT count(*) FROM history h WHERE h.listing_date = d.listed AND h.member) AS members,
+           count(m.pct_change) AS priced, avg(m.pct_change) AS return_pct
+    FROM days d
+    LEFT JOIN (SELECT m.*, h.listing_date FROM moves m JOIN history h ON h.ticker = m.ticker AND h.member) m
+           ON m.date = d.date AND m.listing_date = d.listed
+    WHERE d.listed IS NOT NULL
+    GROUP BY d.date, d.listed
+)"""
+
+UNIVERSE_INDEX_DAILY_SQL = _INDEX + """
+SELECT *, 100 * product(1 + coalesce(return_pct, 0) / 100) OVER (ORDER BY date) AS index_level FROM returns"""
+
+# Every row meets all earlier closes of its ticker.
+TICKER_RISK_PROFILE_SQL = _INDEX + """,
+kept AS (
+    SELECT ticker, date, close, lag(close) OVER w AS prev, max(close) OVER w AS peak
+    FROM facts WHERE isodow(date) < 6 AND close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+falls AS (
+    SELECT k.*, 100 * (peak - close) / peak AS fall, 100 * (close - prev) / prev AS pct, return_pct AS market
+    FROM kept k LEFT JOIN returns USING (date)
+),
+troughs AS (
+    SELECT * FROM falls WHERE fall > 0 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fall DESC, date) = 1
+),
+dated AS (
+    SELECT t.ticker, t.date AS trough_date, max(k.date) AS peak_date
+    FROM troughs t JOIN kept k ON k.ticker = t.ticker AND k.date < t.date AND k.close = t.peak GROUP BY ALL
+)
+SELECT ticker, count(*) AS days, stddev_samp(pct) AS volatility_pct, max(fall) AS max_drawdown_pct,
+       any_value(peak_date) AS peak_date, any_value(trough_date) AS trough_date,
+       CASE WHEN count(pct + market) > 1 AND var_samp(CASE WHEN pct IS NOT NULL THEN market END) <> 0
+            THEN covar_samp(pct, market) / var_samp(CASE WHEN pct IS NOT NULL THEN market END) END AS beta
+FROM falls LEFT JOIN dated USING (ticker) GROUP BY ticker"""
+
 INTRADAY_RESEND_REPORT_SQL = "WITH" + _KEYED_BARS + """,
 arrived AS (SELECT k.*, f.fetched_at FROM keyed_bars k LEFT JOIN bar_files f USING (file_name)),
 ranked AS (
@@ -714,6 +759,8 @@ REFERENCE_SQL = {
     "register_lake_tables": REGISTER_LAKE_TABLES_SQL,
     "warehouse_integrity_check": WAREHOUSE_INTEGRITY_CHECK_SQL,
     "ticker_lifecycle": TICKER_LIFECYCLE_SQL,
+    "universe_index_daily": UNIVERSE_INDEX_DAILY_SQL,
+    "ticker_risk_profile": TICKER_RISK_PROFILE_SQL,
     "stream_latest_close": STREAM_LATEST_CLOSE_SQL,
     "stream_daily_market_totals": STREAM_DAILY_MARKET_TOTALS_SQL,
 }

@@ -296,3 +296,13 @@ def intraday_resend_report(spark: SparkSession, root: str) -> DataFrame:
 def monthly_activity_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trading activity by market and security type."""
     return W.monthly_activity_by_type(fact_daily_price(spark, root), build_dim_ticker(spark, root), build_dim_date(spark, root))
+
+
+def universe_index_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily index of the active XNYS stocks, each day over that day's own universe."""
+    return M.universe_index_daily(fact_daily_price(spark, root), ticker_universe_history(spark, root))
+
+
+def ticker_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, deepest fall from a peak and sensitivity to the market per ticker."""
+    return M.ticker_risk_profile(fact_daily_price(spark, root), universe_index_daily(spark, root))
