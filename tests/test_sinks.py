@@ -45,6 +45,26 @@ def test_truncated_file_reads_as_no_rows(spark):
     assert [(r.ticker, r.t, r.n, r.v) for r in rows] == [("AAA", 1704229200000, None, 1.5)]
 
 
+def bytes_read(spark) -> int:
+    return sum(found.getBytesRead() for found in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def one_bar_file(folder: str, records: int = 500) -> int:
+    """Writes a bar file of made-up records; returns its size."""
+    bars = ",\n".join(f'{{"T": "A{i}", "v": {i}.5, "vw": 1.25, "o": 1.0, "c": 2.0, "h": 3.0, "l": 0.5, "t": {1704229200000 + i}, "n": {i}}}' for i in range(records))
+    with open(f"{folder}/daily_agg_2024-01-02_000.json", "w") as f:
+        f.write(f'{{"status": "OK", "results": [\n{bars}\n]}}\n')
+    return os.path.getsize(f.name)
+
+
+def test_a_bar_file_is_read_once_not_once_per_number(spark):
+    raw = _tmp()
+    size, before = one_bar_file(raw), bytes_read(spark)
+    rows = read_bar_feed(spark, raw).collect()
+    assert [(r.t - 1704229200000, r.v, r.n) for r in rows] == [(i, i + 0.5, i) for i in range(500)]
+    assert bytes_read(spark) - before < 4 * size
+
+
 def test_export_repeat_keeps_rows_and_adds_no_duplicates(spark):
     path = _tmp()
     df = spark.createDataFrame([("AAA", dt.date(2024, 1, 2), 1.0)], "ticker string, date date, close double")
