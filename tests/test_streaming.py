@@ -10,6 +10,7 @@ from tapeworks.plans.reference_sql import STREAM_DAILY_MARKET_TOTALS_SQL, STREAM
 from tapeworks.schemas import BAR_RECORDS
 from tapeworks.streaming import latest_close as LC
 from tapeworks.streaming import market_totals as MT
+from tapeworks.streaming import staging
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -108,3 +109,14 @@ def test_bar_staging_restart_reads_no_file_twice(spark, sf0001):
     assert_same_rows(read_staged_bars(spark, f"{work}/staged"), duckdb_rows(sf0001, STAGED_BARS_SQL))
     assert sorted(f for f in os.listdir(f"{work}/archive") if f.endswith(".json")) == names
     assert not [f for f in os.listdir(inbox) if f.endswith(".json")]
+
+
+def test_a_streamed_bar_file_is_read_once_not_once_per_number(spark):
+    from tests.test_sinks import bytes_read, one_bar_file
+
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    os.mkdir(f"{work}/bars")
+    size, before = one_bar_file(f"{work}/bars", 2000), bytes_read(spark)
+    staging.stage_bars_stream(spark, f"{work}/bars", f"{work}/staged", f"{work}/checkpoint", f"{work}/archive")
+    assert bytes_read(spark) - before < 10 * size
+    assert staging.read_staged_bars(spark, f"{work}/staged").count() == 2000
