@@ -120,3 +120,33 @@ def test_a_streamed_bar_file_is_read_once_not_once_per_number(spark):
     staging.stage_bars_stream(spark, f"{work}/bars", f"{work}/staged", f"{work}/checkpoint", f"{work}/archive")
     assert bytes_read(spark) - before < 10 * size
     assert staging.read_staged_bars(spark, f"{work}/staged").count() == 2000
+
+
+def test_staged_files_are_archived_several_at_once(spark, monkeypatch):
+    from threading import Barrier
+
+    from tests.test_sinks import one_bar_file
+
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    os.mkdir(f"{work}/bars")
+    one_bar_file(f"{work}/bars", 3)
+    with open(f"{work}/bars/daily_agg_2024-01-03_000.json", "w") as f:
+        f.write('{"status": "OK", "results": []}')
+    both_move = Barrier(2, timeout=30)  # opens once two moves wait at it
+
+    class SlowStore:
+        def mkdirs(self, path):
+            os.makedirs(path.toString(), exist_ok=True)
+
+        def exists(self, path):
+            return os.path.exists(path.toString())
+
+        def rename(self, source, destination):
+            both_move.wait()
+            os.rename(source.toString(), destination.toString())
+            return True
+
+    monkeypatch.setattr(staging, "hadoop_path", lambda spark, path: (SlowStore(), spark._jvm.org.apache.hadoop.fs.Path(path)))
+    staging.stage_bars_stream(spark, f"{work}/bars", f"{work}/staged", f"{work}/checkpoint", f"{work}/archive")
+    assert os.listdir(f"{work}/bars") == []
+    assert sorted(os.listdir(f"{work}/archive")) == ["daily_agg_2024-01-02_000.json", "daily_agg_2024-01-03_000.json"]
