@@ -15,6 +15,7 @@ from tapeworks.functions.time import (
     instant_to_date,
     is_weekday,
     iso_week,
+    on_dates,
     parse_iso_timestamp,
     trade_date,
     weekday_name,
@@ -35,6 +36,7 @@ __all__ = [
     "is_weekday",
     "iso_week",
     "normalize_code",
+    "on_dates",
     "parse_iso_timestamp",
     "safe_pct",
     "sign_label",

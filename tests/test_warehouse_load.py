@@ -1,5 +1,6 @@
 """Incremental loads against their stated results, plus rerun and integrity invariants."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -63,3 +64,17 @@ def test_interrupted_load_recovers(spark, sf0001, stop_at):
             WH.read_warehouse_table(spark, broken, table),
             WH.read_warehouse_table(spark, clean, table).toPandas(),
         )
+
+
+def test_reading_a_few_dates_lists_only_their_folders(spark, monkeypatch):
+    from tapeworks.sources import star_tables
+
+    tables = star_tables.ParquetTables(spark, tempfile.mkdtemp(prefix="tables-", dir="/tmp"))
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4)]
+    assert tables.read("fact_daily_price", days).isEmpty()
+    rows = [(f"A{day.day}", day, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1) for day in days]
+    tables.append(spark.createDataFrame(rows, star_tables.SCHEMAS["fact_daily_price"]), "fact_daily_price")
+    found = tables.read("fact_daily_price", [days[1], dt.date(2024, 1, 9)])
+    assert [(r.ticker, r.date) for r in found.collect()] == [("A3", days[1])]
+    assert all("date=2024-01-03" in name for name in found.inputFiles())
+    assert tables.read("fact_daily_price", []).isEmpty() and tables.read("fact_daily_price").count() == 3
