@@ -182,7 +182,7 @@ def test_vector_join_equals_comparing_all_pairs(spark, monkeypatch, values):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 12))
     vectors = [(centres[i % 40] + rng.normal(size=12) * rng.choice([0.05, 0.12])).tolist() for i in range(400)]
-    vectors[50:70] = [vectors[50]] * 20
+    vectors[50:140] = [vectors[50]] * 90
     rows = [(i, v, i % 3 if i % 11 else None) for i, v in enumerate(vectors)]
     rows += [(1000, None, 1), (1001, [0.0] * 12, 1), (1002, [None] + [1.0] * 11, 1), (1003, [float("nan")] * 12, 1),
              (1004, [float("inf")] + [0.0] * 11, 1), (1005, [], 1), (1006, [1.0, 1.0], 1), (1007, [2.0, 2.0], 1),
