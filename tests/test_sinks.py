@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tapeworks.plans.publishing import PUBLISHED_ORDER
 from tapeworks.sources import lake
 from tapeworks.sources.feeds import land_feeds, read_bar_feed, read_ticker_feed, flatten_ticker_feed
 from tapeworks.sources.tables import read_table
@@ -139,6 +140,20 @@ def test_registering_partitioned_tables_twice(spark):
     assert [tuple(r) for r in first] == [tuple(r) for r in again] == [("fact_daily_price", 2)]
 
 
+def test_published_facts_have_few_files_however_many_dates(spark):
+    root, name = _tmp(), "fact_daily_price"
+    facts = spark.range(300).select(F.lit("AAA").alias("ticker"), F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")).alias("date"))
+    # an earlier publication by date is replaced, and so is the table registered over it
+    for layout in ({"partition_by": {name: ["date"]}}, {"order_by": PUBLISHED_ORDER}, {"order_by": PUBLISHED_ORDER}):
+        lake.publish_tables({name: facts.limit(3) if "partition_by" in layout else facts}, root, **layout)
+        if lake.published_copy(spark, root, name).endswith(lake.COPIES[0]):
+            counted = lake.register_external_tables(spark, root, [name], "layout_test").first()["rows"]
+            assert counted == (3 if "partition_by" in layout else 300)
+    found = spark.read.parquet(lake.published_copy(spark, root, name))
+    assert len(found.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.exceptAll(facts).isEmpty() and found.count() == 300
+
+
 def test_landed_file_names_lists_only_feed_files(spark):
     folder = _tmp()
     for name in ("tickers_2024-01-03_000_p01.json", "tickers_2024-01-03_000_p02.json", "notes.txt"):
