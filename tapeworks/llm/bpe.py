@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tapeworks.llm.common import NOT_SPACE, text_of
 
@@ -31,12 +31,21 @@ LEAF_CHARS = 4096
 WINDOW = 32
 #: Distinct words a worker remembers.
 REMEMBERED = 150_000
+#: New words encoded in one string.
+TOGETHER = 1000
 
 
 def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _keeps_apart(token: AddedToken, added: list[str]) -> bool:
+    """Whether an added token between two words is always found there and leaves both as they are."""
+    text = token.content
+    overlaps = any(other.endswith(text[:n]) for other in added for n in range(1, len(text)))
+    return not (token.normalized or token.lstrip or token.rstrip or token.single_word or overlaps)
+
+
 class TreeEncoder:
     """Encodes with the tokenizer in ``path``; ids are little-endian unsigned 32-bit integers."""
 
@@ -48,20 +57,37 @@ class TreeEncoder:
         self.names = np.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())], object)
         added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+        self.mark = next((t for t in self.tokenizer.get_added_tokens_decoder().values() if _keeps_apart(t, added)), None)
 
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, given in UTF-8."""
         words = [t.split() for t in texts]  # at ASCII white space only, as these are bytes
         distinct = set().union(*words)
         new = list(distinct.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(distinct)
-        for first in range(0, len(new), 20_000):
-            part = new[first : first + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        if len(self.known) + len(new) > REMEMBERED:  # words that are not in use now are forgotten
+            self.known = {word: self.known[word] for word in distinct.intersection(self.known)}
+        for first in range(0, len(new), TOGETHER):
+            part = new[first : first + TOGETHER]
+            self.known.update(zip(part, self.encode_words([w.decode() for w in part]), strict=True))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one string in which an added token keeps the words apart.
+
+        That takes two thirds of the time of a call for each.  Words that hold the token
+        themselves, and those of a vocabulary without such a token, are encoded one by one.
+        """
+        if self.mark:
+            ids = np.array(self.encode_strings([self.mark.content.join(words)])[0].ids, "<u4")
+            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(self.mark.content))
+            if len(ends) == len(words) - 1:
+                data = ids.tobytes()
+                return [data[i:j] for i, j in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(data)], strict=True)]
+        return [np.array(found.ids, "<u4").tobytes() for found in self.encode_strings(words)]
+
+    def encode_strings(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
     def decode_all(self, texts: list[bytes]) -> list[str]:
         """The text of each row of ids, special tokens included."""
         ids = [np.frombuffer(t, "<u4") for t in texts]

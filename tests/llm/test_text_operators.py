@@ -178,3 +178,15 @@ def test_empty_tables_give_empty_results(spark):
     for found in (exact_dedup.exact_duplicates(none), jaccard_join.jaccard_components(none), mixing.mix(none), bpe.encode(none, path),
                   token_counts.count_tokens(none, token_counts.vocabulary_file())):
         assert found.count() == 0
+
+
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 4)
+    own, encoded = bpe.TreeEncoder(bpe.vocabulary_file()), []
+    encode_words = own.encode_words
+    monkeypatch.setattr(own, "encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    texts = [b"one two three", b"one two four <|startoftext|>x", b"one four"]
+    for text in texts:
+        whole = own.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        assert own.encode_all([text]) == [np.array(whole, "<u4").tobytes()]
+    assert sorted(encoded) == sorted(["one", "two", "three", "four", "<|startoftext|>x"])
