@@ -34,6 +34,10 @@ from tapeworks.llm.components import connected_components
 CELLS = 1 << 16
 #: 64-bit words of the short signature that goes with every row of a tile.
 SIGNATURE_WORDS = 4
+#: 64-bit words of a signature, at most, where all sets of a tile are compared.
+TILE_WORDS = 32
+#: Pairs of a tile whose longer signatures are compared at once.
+PAIRS = 1 << 15
 #: 64-bit words of the bitmap that says which texts a comparison needs.
 BITMAP_WORDS = 1 << 20
 #: Signatures compared with all others of their tile at once.
@@ -215,10 +219,36 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
     return both.select("a", "b", "x", "y").mapInArrow(_similar(words, percent), kind).distinct()
 
 
+def _shortened(words: int):
+    """Whole signatures (id, signature) cut to ``words`` words where they are longer."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [folded(np.frombuffer(s, np.uint64), words).tobytes() for s in batch.column("signature").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(short, pa.binary())], ["id", "signature"])
+
+    return run
+
+
+def _by_length(signatures: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The words that each signature has, and for each such number all signatures of that length or more cut to it."""
+    lengths = np.array([len(s) // 8 for s in signatures])
+    cut = {n: np.zeros((len(signatures), n), np.uint64) for n in np.unique(lengths).tolist()}
+    for own in cut:
+        rows = np.flatnonzero(lengths == own)
+        whole = np.frombuffer(b"".join(signatures[i] for i in rows), np.uint64).reshape(len(rows), own)
+        for n in cut:
+            if n <= own:
+                cut[n][rows] = folded(whole, n)
+    return lengths, cut
+
+
 def _compare_tiles(percent: int):
     """Pairs of different components in each tile whose signatures leave room for enough overlap.
 
-    Rows come sorted by tile; a tile may go on in the next batch.
+    Short signatures say little about long texts, so pairs that pass them are compared
+    by longer ones before they leave the tile.  Rows come sorted by tile; a tile may go
+    on in the next batch.
     """
 
     def pairs(tile: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -227,7 +257,17 @@ def _compare_tiles(percent: int):
         sizes, group = tile.column("n_shingles").to_numpy(), tile.column("group").to_numpy()
         begins = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
         component = pa.array(tile.column("component")).dictionary_encode().indices.to_numpy()
+        lengths, cut = _by_length(tile.column("signature").to_pylist())
         found_a, found_b = [], []
+
+        def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            both, most = np.minimum(lengths[a], lengths[b]), (sizes[a] + sizes[b]) * (100 - percent) // (100 + percent)
+            keep = np.zeros(len(a), bool)
+            for n in np.unique(both).tolist():
+                at = np.flatnonzero(both == n)
+                keep[at] = np.bitwise_count(cut[n][a[at]] ^ cut[n][b[at]]).sum(axis=1, dtype=np.int64) <= most[at]
+            return keep
+
         for start, stop in zip(begins[:-1], begins[1:], strict=True):
             for low in range(start, stop, BLOCK):
                 block = slice(low, min(low + BLOCK, stop))
@@ -237,10 +277,15 @@ def _compare_tiles(percent: int):
                     most = (sizes[block, None] + sizes[None, other]) * (100 - percent) // (100 + percent)
                     a, b = np.nonzero((differ <= most) & (component[block, None] != component[None, other]))
                     a, b = a + low, b + low2
-                    found_a.append(a[a < b])
-                    found_b.append(b[a < b])
-        ids = tile.column("id")
-        yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(found_a))), ids.take(pa.array(np.concatenate(found_b)))], ["a", "b"])
+                    a, b = a[a < b], b[a < b]
+                    for first in range(0, len(a), PAIRS):
+                        some_a, some_b = a[first : first + PAIRS], b[first : first + PAIRS]
+                        keep = close(some_a, some_b)
+                        found_a.append(some_a[keep])
+                        found_b.append(some_b[keep])
+        if found_a:
+            ids = tile.column("id")
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(found_a))), ids.take(pa.array(np.concatenate(found_b)))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -341,7 +386,10 @@ def jaccard_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
         if rows * 2 > before:
             break
     if rows:
-        pairs = (_cut_tiles(open_tiles, together).select("tile", "id", "component", "set.n_shingles", "set.bits")
+        longer = (signatures.join(open_tiles.select("id").distinct(), "id", "left_semi").select("id", "signature")
+                  .mapInArrow(_shortened(TILE_WORDS), f"id {kind}, signature binary"))
+        pairs = (_cut_tiles(open_tiles, together).join(longer, "id")
+                 .select("tile", "id", "component", "set.n_shingles", "set.bits", "signature")
                  .repartition("tile").sortWithinPartitions("tile")
                  .mapInArrow(_compare_tiles(percent), f"a {kind}, b {kind}").distinct())
         links = stored(links.unionByName(_verified(pairs, signatures, texts, words, percent)))

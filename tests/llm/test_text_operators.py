@@ -190,3 +190,17 @@ def test_words_in_use_are_encoded_once(monkeypatch):
         whole = own.tokenizer.encode(text.decode(), add_special_tokens=False).ids
         assert own.encode_all([text]) == [np.array(whole, "<u4").tobytes()]
     assert sorted(encoded) == sorted(["one", "two", "three", "four", "<|startoftext|>x"])
+
+
+def test_long_texts_that_differ_do_not_leave_their_tile():
+    rng = np.random.default_rng(1)
+    first, other = (np.sort(rng.integers(0, 2**63, 1500).astype(np.uint64)) for _ in range(2))
+    sets = [first, first[:1450], other]
+    signatures = [jaccard_join.signature(s) for s in sets]
+    short = np.array([jaccard_join.folded(s, jaccard_join.SIGNATURE_WORDS) for s in signatures]).view(np.int64)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array([7] * 3), pa.array([0, 1, 2]), pa.array([0, 1, 2]), pa.array([len(s) for s in sets]),
+         pa.StructArray.from_arrays([pa.array(w) for w in short.T.copy()], jaccard_join.BITS), pa.array([s.tobytes() for s in signatures])],
+        ["tile", "id", "component", "n_shingles", "bits", "signature"])
+    pairs = [(p["a"], p["b"]) for batch in jaccard_join._compare_tiles(80)(iter([rows])) for p in batch.to_pylist()]
+    assert pairs == [(0, 1)]
