@@ -28,7 +28,9 @@ def test_rerun_adds_nothing_and_schema_is_consistent(spark, sf0001):
     warehouse = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     first = WH.load_in_runs(spark, sf0001, warehouse)
     assert first[0]["new_facts"] > 0
+    staged = set(spark.read.parquet(f"{warehouse}/_staging/bars").inputFiles())
     again = WH.load_in_runs(spark, sf0001, warehouse)
+    assert set(spark.read.parquet(f"{warehouse}/_staging/bars").inputFiles()) == staged  # loaded batches are not staged again
     assert all((c["new_tickers"], c["new_facts"], c["new_dates"]) == (0, 0, 0) for c in again)
     check = integrity_check(
         WH.read_warehouse_table(spark, warehouse, "fact_daily_price"),
