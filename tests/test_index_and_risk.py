@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tapeworks.operators.measures import ticker_risk_profile, universe_index_daily
+from tapeworks.plans import reports
 from tapeworks.schemas import FACT_DAILY_PRICE
 
 HISTORY = "listing_date date, ticker string, member boolean"
@@ -57,3 +58,8 @@ def test_risk_takes_the_first_of_equal_falls_and_the_last_of_equal_peaks(spark):
     # changes of 100, 0, -50, 0, 300 and -50 %; the market's returns are half of the first three
     assert volatility == pytest.approx(18_000**0.5)  # squared distances from their mean of 50 % add up to 90,000
     assert beta == pytest.approx(2.0)
+
+
+def test_the_risk_profile_builds_the_facts_once(spark, sf0001):
+    profile = reports.ticker_risk_profile(spark, sf0001)
+    assert not any("bar_records" in file for file in profile.inputFiles()) and profile.count() > 0
