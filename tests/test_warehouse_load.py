@@ -80,3 +80,34 @@ def test_reading_a_few_dates_lists_only_their_folders(spark, monkeypatch):
     assert [(r.ticker, r.date) for r in found.collect()] == [("A3", days[1])]
     assert all("date=2024-01-03" in name for name in found.inputFiles())
     assert tables.read("fact_daily_price", []).isEmpty() and tables.read("fact_daily_price").count() == 3
+
+
+def test_a_long_history_has_no_folder_per_date(spark, monkeypatch):
+    from tapeworks.plans import repair
+    from tapeworks.sources import star_tables
+
+    monkeypatch.setattr(star_tables.ParquetTables, "MOST_FOLDERS", 2)
+    tables = star_tables.ParquetTables(spark, tempfile.mkdtemp(prefix="tables-", dir="/tmp"))
+    days = [dt.date(2024, 1, d) for d in range(1, 8)]
+
+    def rows(*found):
+        return spark.createDataFrame([(t, days[d], c, c, c, c, c, c, 1) for t, d, c in found], star_tables.SCHEMAS["fact_daily_price"])
+
+    def held(dates=None):
+        return sorted((r.ticker, days.index(r.date), r.close) for r in tables.read("fact_daily_price", dates).collect())
+
+    assert tables.append(rows(("A", 0, 1.0)), "fact_daily_price", days[:1]) == 1
+    # a load of many dates, one of which has its folder already
+    assert tables.append(rows(*[("B", d, 2.0) for d in range(5)]), "fact_daily_price", days[:5]) == 5
+    assert tables.append(rows(("C", 1, 3.0), ("C", 5, 3.0)), "fact_daily_price") == 2
+    everything = [("A", 0, 1.0), *[("B", d, 2.0) for d in range(5)], ("C", 1, 3.0), ("C", 5, 3.0)]
+    assert held() == everything
+    assert held(days[:2]) == [row for row in everything if row[1] < 2] and held(days[6:]) == held([]) == []
+    assert {part for name in tables.read("fact_daily_price").inputFiles() for part in name.split("/") if part.startswith("date=")} == {"date=2024-01-01"}
+
+    # a repair replaces dates of the history, also by nothing
+    expected = rows(*[row for row in everything if row[1] not in (1, 3)], ("B", 1, 9.0))
+    assert repair.reconcile(spark, expected, tables.root).count() == 3
+    assert held() == sorted([*[row for row in everything if row[1] not in (1, 3)], ("B", 1, 9.0)])
+    assert tables.append(rows(("D", 3, 4.0)), "fact_daily_price", [days[3]]) == 1
+    assert held([days[3]]) == [("D", 3, 4.0)]
