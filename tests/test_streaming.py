@@ -150,3 +150,12 @@ def test_staged_files_are_archived_several_at_once(spark, monkeypatch):
     staging.stage_bars_stream(spark, f"{work}/bars", f"{work}/staged", f"{work}/checkpoint", f"{work}/archive")
     assert os.listdir(f"{work}/bars") == []
     assert sorted(os.listdir(f"{work}/archive")) == ["daily_agg_2024-01-02_000.json", "daily_agg_2024-01-03_000.json"]
+
+
+def test_an_empty_inbox_starts_no_query(spark):
+    from tapeworks.session import new_work_dir
+    from tapeworks.sources.lake import path_exists
+
+    inbox, work = new_work_dir(spark, "inbox"), new_work_dir(spark, "test")
+    assert staging.stage_bars_stream(spark, inbox, f"{work}/staged", f"{work}/checkpoint", f"{work}/archive") is None
+    assert not path_exists(spark, f"{work}/checkpoint")
